@@ -47,19 +47,44 @@ class VersionedTable:
     def _path(self, n: int) -> str:
         return f"{self.root}/v={n:08d}"
 
-    def read(self) -> DataFrame:
-        done = self.committed()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest committed snapshot, or the latest one older than ``before``."""
+        done = [n for n in self.committed() if before is None or n < before]
         if not done:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
         return self.spark.read.parquet(self._path(done[-1]))
 
-    def replace(self, df: DataFrame) -> int:
-        """Commit ``df`` as the table's next snapshot."""
-        done = self.committed()
-        n = (done[-1] + 1) if done else 1
-        sinks.write_parquet(df, self._path(n))
-        return n
+    def exists(self) -> bool:
+        return bool(self.committed())
 
-    def merge(self, batch: DataFrame) -> int:
+    def replace(self, df: DataFrame, version: int | None = None) -> int:
+        """Commit ``df`` as snapshot ``version`` (default: the next one).
+
+        Writing the same version again replaces it, which makes a repeated
+        micro-batch (same version number) harmless.
+        """
+        if version is None:
+            done = self.committed()
+            version = (done[-1] + 1) if done else 1
+        sinks.write_parquet(df, self._path(version))
+        return version
+
+    def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Upsert ``batch`` by assignment id, the newest load winning."""
-        return self.replace(versions.merge_latest(self.read(), batch.select(*self.read().columns)))
+        current = self.read(before=version)
+        return self.replace(versions.merge_latest(current, batch.select(*current.columns)), version)
+
+    def upsert(self, updates: DataFrame, keys: list[str], version: int | None = None) -> int:
+        """Replace the rows whose ``keys`` appear in ``updates`` and add new keys.
+
+        Keys are compared NULL-safe, so a NULL key is a key like any other.
+        """
+        if not [n for n in self.committed() if version is None or n < version]:
+            return self.replace(updates, version)
+        current = self.read(before=version)
+        cond = [current[k].eqNullSafe(updates[k]) for k in keys]
+        kept = current.join(updates, cond, "left_anti")
+        return self.replace(kept.unionByName(updates.select(*current.columns)), version)
+
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(version))
