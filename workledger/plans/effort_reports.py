@@ -17,6 +17,7 @@ from workledger.operators import effort
 from workledger.operators.ranking import dense_rank_desc
 from workledger.session import new_work_path
 from workledger.sources import sinks
+from workledger.sources.manifest import dataset_manifest
 from workledger.sources.tables import HR_TABLES, read_table, read_tables, register_views
 
 EFFORT_SCHEMA = T.StructType([
@@ -126,3 +127,10 @@ def csv_partitioned_sink(spark: SparkSession, base: str, target: str | None = No
     report = effort_table(spark, base)
     sinks.write_csv(report, target)
     return sinks.read_csv_dataset(spark, target, EFFORT_SCHEMA)
+
+
+def output_manifest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the effort report and list its data files with size and row count."""
+    target = target or new_work_path(spark, "project_effort")
+    project_effort_report(spark, base, target)
+    return dataset_manifest(spark, target, "csv")
