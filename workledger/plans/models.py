@@ -7,8 +7,10 @@ over the employees; features are built from the normalised skill lists.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,16 +38,24 @@ def experience_from_skills_model(spark: SparkSession, base: str, holdout: float
 
     A ridge-regularised linear model is trained on employees whose typed
     experience is known (holding out a share for evaluation) and applied to
-    everyone.  ``filled_experience`` keeps the known value and uses the
+    everyone.  The regularisation strength is chosen on a validation split of
+    the training rows, so weak skill signals shrink towards the mean instead
+    of overfitting.  ``filled_experience`` keeps the known value and uses the
     rounded, non-negative prediction where it is missing; ``split`` tells
     which rows trained the model, which were held out and which were filled.
     """
     feats = skill_features(spark, base)
     known = feats.where(F.col("experience").isNotNull())
     train, test = known.randomSplit([1 - holdout, holdout], seed=seed)
-    model = LinearRegression(featuresCol="features", labelCol="experience", regParam=0.1, elasticNetParam=0.0).fit(
-        train.withColumn("experience", F.col("experience").cast("double"))
+    ridge = LinearRegression(featuresCol="features", labelCol="experience", elasticNetParam=0.0)
+    search = TrainValidationSplit(
+        estimator=ridge,
+        estimatorParamMaps=ParamGridBuilder().addGrid(ridge.regParam, [0.01, 0.1, 1.0, 10.0, 100.0]).build(),
+        evaluator=RegressionEvaluator(labelCol="experience", metricName="rmse"),
+        trainRatio=0.8,
+        seed=seed,
     )
+    model = search.fit(train.withColumn("experience", F.col("experience").cast("double"))).bestModel
     test_ids = test.select("emp_id", F.lit("holdout").alias("split"))
     train_ids = train.select("emp_id", F.lit("train").alias("split"))
     scored = model.transform(feats).join(train_ids.unionByName(test_ids), "emp_id", "left")
