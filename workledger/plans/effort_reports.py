@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from workledger.operators import effort
 from workledger.operators.ranking import dense_rank_desc
 from workledger.session import new_work_path
-from workledger.sources import sinks
+from workledger.sources import csv_files, sinks
 from workledger.sources.manifest import dataset_manifest
 from workledger.sources.tables import HR_TABLES, read_table, read_tables, register_views
 
@@ -134,3 +134,24 @@ def output_manifest(spark: SparkSession, base: str, target: str | None = None) -
     target = target or new_work_path(spark, "project_effort")
     project_effort_report(spark, base, target)
     return dataset_manifest(spark, target, "csv")
+
+
+# DuckDB statement of the load-check counts.
+LOAD_CHECK_COUNTS_SQL = """
+SELECT (SELECT COUNT(*) FROM employees) AS employee_count,
+       (SELECT COUNT(*) FROM assignments) AS assignment_count,
+       (SELECT COUNT(*) FROM projects) AS project_count
+"""
+
+
+def load_check_counts_sql(spark: SparkSession, base: str) -> DataFrame:
+    """The load check as SQL over named views: one row of aliased counts."""
+    register_views(read_tables(spark, base))
+    return csv_files.count_rows_sql(
+        spark, {"employees": "employee_count", "assignments": "assignment_count", "projects": "project_count"}
+    )
+
+
+def assignment_count_action(spark: SparkSession, base: str) -> DataFrame:
+    """The load check as an eager ``count()`` of the assignment log."""
+    return csv_files.count_action(read_table(spark, base, "assignments"), "assignment_count")
