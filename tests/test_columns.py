@@ -115,3 +115,21 @@ def test_normalized_skills(spark):
         profiles.normalized_skills(F.col("s")).alias("n")
     ).first()
     assert r.n == ["sql", "go"]
+
+
+def test_schema_merge_rules():
+    texts = [
+        '{"a": 1, "b": [1, 2.5], "c": {"y": true, "x": "s"}, "d": [], "Z": null}',
+        '{"a": 2, "b": [], "c": {"x": "t"}, "e": [{"n": 1}, {"m": "q"}], "f": 1, "g": 99999999999999999999}',
+        '{"f": "one", "h": null}',
+    ]
+    kinds = {}
+    for t in texts:
+        for pk in strict_json.path_kinds(t):
+            kinds.setdefault(pk["path"], set()).add(pk["kind"])
+    got = strict_json.merge_types(kinds)
+    assert got == {
+        "Z": "STRING", "a": "BIGINT", "b": "ARRAY<DOUBLE>", "c": "STRUCT<x: STRING, y: BOOLEAN>",
+        "c.x": "STRING", "c.y": "BOOLEAN", "d": "ARRAY<STRING>", "e": "ARRAY<STRUCT<m: STRING, n: BIGINT>>",
+        "e[].m": "STRING", "e[].n": "BIGINT", "f": "STRING", "g": "DOUBLE", "h": "STRING",
+    }

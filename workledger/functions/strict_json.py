@@ -17,6 +17,11 @@ from pyspark.sql import types as T
 # RFC 8259 white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
+PATH_KINDS = T.ArrayType(T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("kind", T.StringType()),
+]))
+
 KEY_KINDS = T.ArrayType(T.StructType([
     T.StructField("key_name", T.StringType()),
     T.StructField("value_kind", T.StringType()),
@@ -58,6 +63,39 @@ def value_kind(value) -> str:
     return "null"
 
 
+def value_kind_64(value) -> str:
+    """Like :func:`value_kind`, but an integer outside 64 bits is a 'decimal'."""
+    kind = value_kind(value)
+    if kind == "integer" and not -(2**63) <= value < 2**63:
+        return "decimal"
+    return kind
+
+
+def path_kinds(text: str | None) -> list[dict] | None:
+    """Distinct (field path, value kind) pairs of every value in a strict JSON object.
+
+    Members are joined by '.', list elements by '[]' (``certs[].name``).
+    """
+    if text is None or not text.strip():
+        return None
+    try:
+        root = decode_strict(text)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(root, _Members):
+        return None
+    seen: dict[tuple[str, str], None] = {}
+    stack = [(f"{k}", v) for k, v in root]
+    while stack:
+        path, v = stack.pop()
+        seen[(path, value_kind_64(v))] = None
+        if isinstance(v, _Members):
+            stack.extend((f"{path}.{k}", x) for k, x in v)
+        elif isinstance(v, list):
+            stack.extend((f"{path}[]", x) for x in v)
+    return [{"path": p, "kind": k} for p, k in seen]
+
+
 def profile_status(text: str | None) -> str | None:
     """'object' for a strict JSON object, else 'empty', 'not_object' or 'invalid'."""
     if text is None:
@@ -95,3 +133,57 @@ def json_status(texts: pd.Series) -> pd.Series:
 def json_key_kinds(texts: pd.Series) -> pd.Series:
     """Top-level (key, kind) pairs of each strict JSON object text."""
     return texts.map(top_level_kinds, na_action="ignore")
+
+
+@F.pandas_udf(PATH_KINDS)
+def json_path_kinds(texts: pd.Series) -> pd.Series:
+    """(field path, value kind) pairs of each strict JSON object text."""
+    return texts.map(path_kinds, na_action="ignore")
+
+
+def merge_types(kinds_by_path: dict[str, set[str]]) -> dict[str, str]:
+    """SQL type text of every named field path from the kinds seen at each path.
+
+    Integers within 64 bits give BIGINT, any decimal (or larger integer) among
+    numbers DOUBLE, booleans BOOLEAN, lists ARRAY<element>, objects STRUCT<members
+    sorted by name>; strings, conflicts and paths seen only as null give STRING.
+    """
+    memo: dict[str, str] = {}
+
+    def type_of(path: str) -> str:
+        if path in memo:
+            return memo[path]
+        kinds = kinds_by_path.get(path, set()) - {"null"}
+        if kinds == {"object"}:
+            prefix = path + "."
+            members = sorted({p[len(prefix):].split(".")[0].split("[]")[0] for p in kinds_by_path if p.startswith(prefix)})
+            out = "STRUCT<" + ", ".join(f"{m}: {type_of(prefix + m)}" for m in members) + ">"
+        elif kinds == {"array"}:
+            out = f"ARRAY<{type_of(path + '[]')}>"
+        elif kinds == {"integer"}:
+            out = "BIGINT"
+        elif kinds and kinds <= {"integer", "decimal"}:
+            out = "DOUBLE"
+        elif kinds == {"boolean"}:
+            out = "BOOLEAN"
+        else:
+            out = "STRING"
+        memo[path] = out
+        return out
+
+    result: dict[str, str] = {}
+
+    def visit(path: str) -> None:
+        result[path] = type_of(path)
+        node, t = path, type_of(path)
+        while t.startswith("ARRAY<"):
+            node, t = node + "[]", type_of(node + "[]")
+        if t.startswith("STRUCT<"):
+            prefix = node + "."
+            for m in sorted({p[len(prefix):].split(".")[0].split("[]")[0] for p in kinds_by_path if p.startswith(prefix)}):
+                visit(prefix + m)
+
+    tops = sorted({p.split(".")[0].split("[]")[0] for p in kinds_by_path})
+    for top in tops:
+        visit(top)
+    return result

@@ -14,6 +14,8 @@ depths, which stays proportional to the node count for org charts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,21 +39,21 @@ def ancestor_closure(nodes: DataFrame, node: str, parent: str, max_rounds: int |
     a runaway job and defaults to no limit.
     """
     links = cut_lineage(parent_links(nodes, node, parent))
-    frontier = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
-    frontier = cut_lineage(frontier)
-    closure = frontier
-    rounds = 1
-    while max_rounds is None or rounds < max_rounds:
+    frontier = cut_lineage(links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance")))
+    # Each round's new pairs are checkpointed once; the closure is the union of
+    # those checkpointed rounds.
+    rounds = [frontier]
+    while max_rounds is None or len(rounds) < max_rounds:
+        closure = reduce(DataFrame.unionByName, rounds)
         step = frontier.join(links.withColumnRenamed("node", "ancestor"), "ancestor").select(
             "node", F.col("parent").alias("ancestor"), (F.col("distance") + 1).alias("distance")
         )
-        step = cut_lineage(step.join(closure, ["node", "ancestor"], "left_anti"))
+        step = cut_lineage(step.join(closure.select("node", "ancestor"), ["node", "ancestor"], "left_anti"))
         if step.isEmpty():
             break
-        closure = cut_lineage(closure.unionByName(step))
+        rounds.append(step)
         frontier = step
-        rounds += 1
-    return closure
+    return reduce(DataFrame.unionByName, rounds)
 
 
 def chain_roots(nodes: DataFrame, node: str, parent: str, closure: DataFrame | None = None,

@@ -183,13 +183,27 @@ def utc_month(ts: Column) -> Column:
 
 
 def orphan_assignments(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct assignment rows whose employee or project id names nothing."""
+    """Distinct assignment rows whose employee or project id names nothing.
+
+    Unknown ids are found first from the distinct ids of the log (a hot
+    project collapses to one row per task before the shuffle) against the
+    dimension tables; the log is then flagged by joining it to those unknown
+    ids only, a small set that adaptive execution can broadcast.
+    """
     log = versions.distinct_versions(log_of(spark, base)).select("assign_id", "loaded_at", "emp_id", "proj_id")
-    emps = read_table(spark, base, "employees").select(F.col("emp_id").alias("known_emp"))
-    projs = read_table(spark, base, "projects").select(F.col("proj_id").alias("known_proj")).distinct()
-    j = log.join(emps, log.emp_id == emps.known_emp, "left").join(projs, log.proj_id == projs.known_proj, "left")
-    emp_missing = F.col("emp_id").isNotNull() & F.col("known_emp").isNull()
-    proj_missing = F.col("proj_id").isNotNull() & F.col("known_proj").isNull()
+    emps = read_table(spark, base, "employees").select("emp_id")
+    projs = read_table(spark, base, "projects").select("proj_id")
+    unknown_emps = (
+        log.where(F.col("emp_id").isNotNull()).select("emp_id").distinct()
+        .join(emps, "emp_id", "left_anti").select("emp_id", F.lit(True).alias("emp_missing"))
+    )
+    unknown_projs = (
+        log.where(F.col("proj_id").isNotNull()).select("proj_id").distinct()
+        .join(projs, "proj_id", "left_anti").select("proj_id", F.lit(True).alias("proj_missing"))
+    )
+    j = log.join(unknown_emps, "emp_id", "left").join(unknown_projs, "proj_id", "left")
+    emp_missing = F.coalesce(F.col("emp_missing"), F.lit(False))
+    proj_missing = F.coalesce(F.col("proj_missing"), F.lit(False))
     return j.where(emp_missing | proj_missing).select(
         "assign_id", "loaded_at", "emp_id", "proj_id",
         F.when(emp_missing & proj_missing, "both").when(emp_missing, "employee").otherwise("project").alias("missing"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from workledger.functions import lists, profiles, strict_json
 from workledger.functions.text import name_key
@@ -242,50 +241,17 @@ def profile_key_census(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _type_text(dt: T.DataType) -> str:
-    """SQL text of a type, with any decimal widened to DOUBLE."""
-    if isinstance(dt, T.StructType):
-        inner = ", ".join(f"{f.name}: {_type_text(f.dataType)}" for f in dt.fields)
-        return f"STRUCT<{inner}>"
-    if isinstance(dt, T.ArrayType):
-        return f"ARRAY<{_type_text(dt.elementType)}>"
-    if isinstance(dt, T.DecimalType):
-        return "DOUBLE"
-    if isinstance(dt, T.LongType):
-        return "BIGINT"
-    if isinstance(dt, (T.NullType, T.StringType)):
-        return "STRING"
-    return dt.simpleString().upper()
-
-
-def field_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
-    """Every named field of a nested schema with its type, as dotted paths."""
-    out = []
-    for f in schema.fields:
-        path = f"{prefix}{f.name}"
-        out.append((path, _type_text(f.dataType)))
-        dt, suffix = f.dataType, ""
-        while isinstance(dt, T.ArrayType):
-            dt, suffix = dt.elementType, suffix + "[]"
-        if isinstance(dt, T.StructType):
-            out.extend(field_paths(dt, f"{path}{suffix}."))
-    return out
-
-
 def profile_schema_inference(spark: SparkSession, base: str) -> DataFrame:
     """One nested schema covering every strict JSON profile, as field paths.
 
-    Spark's own JSON schema inference runs as a distributed job over the
-    strict profiles (each task infers the schema of its rows, the partial
-    schemas are merged); only the merged schema reaches the driver, and its
-    size depends on the distinct keys, not on the number of profiles.
+    Each profile yields its (field path, value kind) pairs inside the task
+    that holds it; Spark then reduces them to the set of kinds per path,
+    pre-aggregated per task.  Only that table, whose size is the number of
+    distinct paths and not of profiles, reaches the driver to be merged into
+    types.  Keys are case-sensitive.
     """
-    strict = employees(spark, base).where(strict_json.json_status(F.col("profilejson")) == "object")
-    schema = spark.read.options(primitivesAsString="false", prefersDecimal="false").json(
-        strict.select("profilejson").rdd.map(lambda r: r[0])
-    ).schema
-    rows = field_paths(schema)
-    out_schema = "field_path string, spark_type string"
-    if not rows:
-        return spark.createDataFrame([], out_schema)
-    return spark.createDataFrame(rows, out_schema)
+    pairs = employees(spark, base).select(F.explode(strict_json.json_path_kinds(F.col("profilejson"))).alias("pk"))
+    per_path = pairs.groupBy(F.col("pk.path").alias("path")).agg(F.collect_set("pk.kind").alias("kinds"))
+    kinds = {r.path: set(r.kinds) for r in per_path.collect()}
+    rows = sorted(strict_json.merge_types(kinds).items())
+    return spark.createDataFrame(rows, "field_path string, spark_type string")
