@@ -97,3 +97,13 @@ def test_effort_plan_aggregates_before_join_without_python(spark, sf001):
 
 def test_flagship_row_count(spark, sf001):
     assert effort_reports.project_effort_report(spark, sf001).count() == effort_reports.effort_table(spark, sf001).count()
+
+
+def test_row_level_jobs_do_not_shuffle(spark, sf001):
+    from workledger.plans import employees
+
+    for job in (employees.employee_phone_lists, employees.employee_profiles_typed, employees.phone_number_audit):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, job.__name__
+    plan = employees.employee_profiles_typed(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -124,7 +124,9 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
 def csv_partitioned_sink(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Write the effort report as several CSV part files with headers; read it back."""
     target = target or new_work_path(spark, "project_effort_parts")
-    report = effort_table(spark, base)
+    # An explicit partition count is kept by adaptive execution, so the report
+    # lands in several files (one per shuffle partition) even when it is small.
+    report = effort_table(spark, base).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     sinks.write_csv(report, target)
     return sinks.read_csv_dataset(spark, target, EFFORT_SCHEMA)
 
