@@ -25,6 +25,10 @@ def test_jaccard_pairs_exact(spark, threshold):
     random.seed(int(threshold * 10))
     vocab = [f"s{i}" for i in range(12)]
     sets = {i: random.sample(vocab, random.randint(1, 8)) for i in range(120)}
+    wide = [f"w{i}" for i in range(40)]
+    for i in range(200, 260):
+        sets[i] = random.sample(wide, random.randint(10, 30))
+    sets[300] = sets[200] + ["extra"]
     sets[500] = list(sets[3])  # an identical copy
     sets[501] = list(sets[3])
     sets[502] = []  # no skills
