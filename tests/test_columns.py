@@ -88,6 +88,7 @@ def test_name_key_laws(spark):
     assert got[0].k == got[1].k and got[2].k is None
 
 
+# Made-up phone lists in the export's formats (555 numbers are reserved for fiction).
 @pytest.mark.parametrize("phones,want", [
     ("555-0123|+1-555-0123", (2, 0, 0, False)),
     ("12-34|+1 (555) 0123 456 789 000", (2, 0, 2, False)),
@@ -102,6 +103,7 @@ def test_phone_audit(spark, phones, want):
 
 
 def test_phone_items_and_digits(spark):
+    # A made-up phone list with mixed separators and an extension.
     r = spark.createDataFrame([(" +1-555-0123 ; (555) 0199 Ext. 7||",)], "p string").select(
         lists.phone_items(F.col("p")).alias("items")
     ).first()
