@@ -5,9 +5,12 @@ A stored assignment row is one version of ``assign_id``; rows equal in
 in every column.  The current state keeps, per ``assign_id``, the version with
 the greatest ``loaded_at``.
 
-Both reductions are hash aggregations keyed by the assignment id, which is
-spread evenly, so no task receives a hot key.  ``max_by`` keeps the whole row
-of the latest version without sorting the log.
+The current state is a window over ``assign_id`` (newest first, first row
+kept): one shuffle by the evenly spread assignment id and one sort within
+partitions, with Spark's window group limit trimming each group before the
+shuffle.  Re-deliveries are removed with a hash aggregation over all columns,
+exact because copies are identical, which drops repeats in each task before
+they are shuffled.
 """
 
 from __future__ import annotations
@@ -22,14 +25,13 @@ VERSION = "loaded_at"
 
 def distinct_versions(log: DataFrame) -> DataFrame:
     """One row per ``(assign_id, loaded_at)``; re-delivered copies count once."""
-    return log.dropDuplicates([KEY, VERSION])
+    return log.distinct()
 
 
 def current_state(log: DataFrame) -> DataFrame:
     """Per ``assign_id``, the stored row with the greatest ``loaded_at``."""
-    cols = log.columns
-    latest = log.groupBy(KEY).agg(F.max_by(F.struct(*cols), F.col(VERSION)).alias("_row"))
-    return latest.select("_row.*").select(*cols)
+    newest_first = Window.partitionBy(KEY).orderBy(F.col(VERSION).desc())
+    return log.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") == 1).drop("_n")
 
 
 def merge_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
