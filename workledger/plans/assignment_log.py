@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from workledger.functions.lists import strip_space
 from workledger.operators import effort, versions
 from workledger.operators.table_versions import VersionedTable
-from workledger.session import new_work_path
+from workledger.session import cut_lineage, new_work_path
 from workledger.sources import sinks
 from workledger.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -236,7 +236,8 @@ def hours_out_of_range_quarantine(spark: SparkSession, base: str, target: str |
     target = target or new_work_path(spark, "hours_quarantine")
     h = F.col("hours_per_week")
     reason = F.when(h.isNull(), "missing").when(h < 0, "negative").when(h > WEEK_HOURS, "over_168")
-    tagged = versions.distinct_versions(log_of(spark, base)).withColumn("reason", reason)
+    # De-duplicated once and checkpointed: both tables are written from it.
+    tagged = cut_lineage(versions.distinct_versions(log_of(spark, base)).withColumn("reason", reason))
     sinks.write_parquet(tagged.where(F.col("reason").isNotNull()).select("assign_id", "loaded_at", "hours_per_week", "reason"), f"{target}/quarantine")
     sinks.write_parquet(tagged.where(F.col("reason").isNull()).drop("reason"), f"{target}/clean")
     return spark.read.parquet(f"{target}/quarantine")
