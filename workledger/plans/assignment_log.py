@@ -414,3 +414,27 @@ def assignments_upsert_merge(spark: SparkSession, base: str, target: str | None
     table.replace(versions.current_state(log.where(F.col("loaded_at") < utc_instant(cutoff))))
     table.merge(log.where(F.col("loaded_at") >= utc_instant(cutoff)))
     return table.read()
+
+
+# DuckDB statement of current effort per normalised project status.
+EFFORT_BY_STATUS_SQL = _CURRENT_CTE + """
+SELECT lower(trim(p.status)) AS status_key, COUNT(DISTINCT p.proj_id) AS projects, COUNT(*) AS assignments,
+       CAST(SUM(c.hours_per_week) AS BIGINT) AS total_hours
+FROM cur c JOIN prj p ON c.proj_id = p.proj_id
+GROUP BY lower(trim(p.status))
+"""
+
+
+def project_effort_by_status(spark: SparkSession, base: str) -> DataFrame:
+    """Current hours per project status (trimmed, lower-cased; NULL its own group).
+
+    Shows how much booked time sits on closed, planned or on-hold projects.
+    The log is summed per project first, so the join meets one row per project.
+    """
+    per_project = current_effort(current(spark, base), projects_once(spark, base))
+    status = projects_once(spark, base).select("proj_id", F.lower(strip_space(F.col("status"))).alias("status_key"))
+    return per_project.join(status, "proj_id").groupBy("status_key").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.sum("assignments").alias("assignments"),
+        F.sum("total_hours").alias("total_hours"),
+    )
