@@ -41,6 +41,7 @@ CASES = [
     (al.project_share_of_department, al.PROJECT_SHARE_SQL),
     (al.hire_year_effort, al.HIRE_YEAR_EFFORT_SQL),
     (al.project_effort_by_status, al.EFFORT_BY_STATUS_SQL),
+    (al.assignments_outside_project_dates, al.ASSIGNMENTS_OUTSIDE_PROJECT_DATES_SQL),
     (al.assignments_upsert_merge, al.UPSERT_MERGE_SQL),
     (org.manager_chain_depth, org.MANAGER_CHAIN_SQL),
     (org.org_rollup_hours, org.ORG_ROLLUP_SQL),

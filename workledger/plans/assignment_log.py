@@ -438,3 +438,32 @@ def project_effort_by_status(spark: SparkSession, base: str) -> DataFrame:
         F.sum("assignments").alias("assignments"),
         F.sum("total_hours").alias("total_hours"),
     )
+
+
+# DuckDB statement of current assignments dated outside their project's dates.
+ASSIGNMENTS_OUTSIDE_PROJECT_DATES_SQL = _CURRENT_CTE + """
+SELECT c.assign_id, c.proj_id, c.assigned_at, p.start_date, p.end_date,
+       CASE WHEN p.end_date IS NOT NULL AND CAST(c.assigned_at AT TIME ZONE 'UTC' AS DATE) > p.end_date
+            THEN 'after_end' ELSE 'before_start' END AS problem
+FROM cur c JOIN prj p ON c.proj_id = p.proj_id
+WHERE c.assigned_at IS NOT NULL
+  AND ((p.end_date IS NOT NULL AND CAST(c.assigned_at AT TIME ZONE 'UTC' AS DATE) > p.end_date)
+    OR (p.start_date IS NOT NULL AND CAST(c.assigned_at AT TIME ZONE 'UTC' AS DATE) < p.start_date))
+"""
+
+
+def assignments_outside_project_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Current assignments that took effect after their project ended or before it started.
+
+    The day of effect is the UTC date of ``assigned_at``; 'after_end' is
+    reported when both apply (a project that ends before it starts).
+    """
+    day = F.to_date(F.to_utc_timestamp(F.col("assigned_at"), F.current_timezone()))
+    dates = projects_once(spark, base).select("proj_id", "start_date", "end_date")
+    j = current(spark, base).where(F.col("assigned_at").isNotNull()).join(dates, "proj_id")
+    after = F.col("end_date").isNotNull() & (day > F.col("end_date"))
+    before = F.col("start_date").isNotNull() & (day < F.col("start_date"))
+    return j.where(after | before).select(
+        "assign_id", "proj_id", "assigned_at", "start_date", "end_date",
+        F.when(after, "after_end").otherwise("before_start").alias("problem"),
+    )
