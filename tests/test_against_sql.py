@@ -23,6 +23,7 @@ CASES = [
     (em.manager_span_of_control, em.MANAGER_SPAN_SQL),
     (em.employee_reference_check, em.EMPLOYEE_REFERENCE_SQL),
     (em.phone_number_audit, em.PHONE_AUDIT_SQL),
+    (em.department_headcount_history, em.DEPARTMENT_HEADCOUNT_HISTORY_SQL),
     (al.orphan_assignments, al.ORPHAN_ASSIGNMENTS_SQL),
     (al.projects_without_assignments, al.PROJECTS_WITHOUT_ASSIGNMENTS_SQL),
     (al.duplicate_project_rows, al.DUPLICATE_PROJECT_ROWS_SQL),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from workledger.functions import lists, profiles, strict_json
 from workledger.functions.text import name_key
@@ -255,3 +256,29 @@ def profile_schema_inference(spark: SparkSession, base: str) -> DataFrame:
     kinds = {r.path: set(r.kinds) for r in per_path.collect()}
     rows = sorted(strict_json.merge_types(kinds).items())
     return spark.createDataFrame(rows, "field_path string, spark_type string")
+
+
+# DuckDB statement of cumulative headcount per department by hire month.
+DEPARTMENT_HEADCOUNT_HISTORY_SQL = """
+SELECT dept_id, hire_month, hired,
+       CAST(SUM(hired) OVER (PARTITION BY dept_id ORDER BY hire_month) AS BIGINT) AS headcount_to_date
+FROM (SELECT dept_id, strftime(hire_date, '%Y-%m') AS hire_month, COUNT(*) AS hired
+      FROM employees WHERE hire_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+
+def department_headcount_history(spark: SparkSession, base: str) -> DataFrame:
+    """Employees hired per department and month, with the running headcount.
+
+    Employees without a hire date are left out; a NULL department is its own
+    group.  Hires are counted per (department, month) with map-side combining
+    first; the running total is a window per department over at most one row
+    per month.
+    """
+    hired = (
+        employees(spark, base).where(F.col("hire_date").isNotNull())
+        .groupBy("dept_id", F.date_format("hire_date", "yyyy-MM").alias("hire_month"))
+        .agg(F.count(F.lit(1)).alias("hired"))
+    )
+    w = Window.partitionBy("dept_id").orderBy("hire_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hired.withColumn("headcount_to_date", F.sum("hired").over(w))
