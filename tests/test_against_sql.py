@@ -42,6 +42,7 @@ CASES = [
     (al.project_share_of_department, al.PROJECT_SHARE_SQL),
     (al.hire_year_effort, al.HIRE_YEAR_EFFORT_SQL),
     (al.project_effort_by_status, al.EFFORT_BY_STATUS_SQL),
+    (al.employee_overbooking, al.EMPLOYEE_OVERBOOKING_SQL),
     (al.assignments_outside_project_dates, al.ASSIGNMENTS_OUTSIDE_PROJECT_DATES_SQL),
     (al.assignments_upsert_merge, al.UPSERT_MERGE_SQL),
     (org.manager_chain_depth, org.MANAGER_CHAIN_SQL),
@@ -54,6 +55,8 @@ CASES = [
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

@@ -467,3 +467,27 @@ def assignments_outside_project_dates(spark: SparkSession, base: str) -> DataFra
         "assign_id", "proj_id", "assigned_at", "start_date", "end_date",
         F.when(after, "after_end").otherwise("before_start").alias("problem"),
     )
+
+
+# DuckDB statement of overbooked employees.
+EMPLOYEE_OVERBOOKING_SQL = _CURRENT_CTE + """
+SELECT c.emp_id, CAST(SUM(c.hours_per_week) AS BIGINT) AS weekly_hours,
+       list_sort(list_distinct(list(c.proj_id))) AS proj_ids
+FROM cur c JOIN prj p ON c.proj_id = p.proj_id
+WHERE lower(trim(p.status)) = 'active' AND c.emp_id IS NOT NULL
+GROUP BY c.emp_id
+HAVING SUM(c.hours_per_week) > 40
+"""
+
+
+def employee_overbooking(spark: SparkSession, base: str, limit_hours: int = 40) -> DataFrame:
+    """Employees whose current weekly hours on active projects exceed ``limit_hours``.
+
+    Lists the active projects involved (sorted ids).  An employee's project
+    list is bounded by their own assignments.
+    """
+    active = projects_once(spark, base).where(F.lower(strip_space(F.col("status"))) == "active").select("proj_id")
+    cur = current(spark, base).where(F.col("emp_id").isNotNull()).join(active, "proj_id", "left_semi")
+    return cur.groupBy("emp_id").agg(
+        F.sum("hours_per_week").alias("weekly_hours"), F.array_sort(F.collect_set("proj_id")).alias("proj_ids")
+    ).where(F.col("weekly_hours") > limit_hours)
