@@ -43,6 +43,7 @@ CASES = [
     (al.hire_year_effort, al.HIRE_YEAR_EFFORT_SQL),
     (al.project_effort_by_status, al.EFFORT_BY_STATUS_SQL),
     (al.employee_overbooking, al.EMPLOYEE_OVERBOOKING_SQL),
+    (al.assignment_churn_monthly, al.ASSIGNMENT_CHURN_SQL),
     (al.assignments_outside_project_dates, al.ASSIGNMENTS_OUTSIDE_PROJECT_DATES_SQL),
     (al.assignments_upsert_merge, al.UPSERT_MERGE_SQL),
     (org.manager_chain_depth, org.MANAGER_CHAIN_SQL),

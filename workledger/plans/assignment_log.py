@@ -491,3 +491,41 @@ def employee_overbooking(spark: SparkSession, base: str, limit_hours: int = 40)
     return cur.groupBy("emp_id").agg(
         F.sum("hours_per_week").alias("weekly_hours"), F.array_sort(F.collect_set("proj_id")).alias("proj_ids")
     ).where(F.col("weekly_hours") > limit_hours)
+
+
+# DuckDB statement of monthly churn of the assignment log.
+ASSIGNMENT_CHURN_SQL = """
+WITH h AS (""" + VERSION_HISTORY_SQL + """),
+ev AS (
+  SELECT strftime(valid_from AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CASE WHEN version_no = 1 THEN 1 ELSE 0 END AS s, CASE WHEN version_no > 1 THEN 1 ELSE 0 END AS c, 0 AS r
+  FROM h
+  UNION ALL
+  SELECT strftime(valid_to AT TIME ZONE 'UTC', '%Y-%m'), 0, 0, 1 FROM h WHERE valid_to IS NOT NULL
+)
+SELECT month, CAST(SUM(s) AS BIGINT) AS started, CAST(SUM(c) AS BIGINT) AS changed, CAST(SUM(r) AS BIGINT) AS superseded
+FROM ev GROUP BY month
+"""
+
+
+def assignment_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of loading (UTC): assignments started, changed and superseded.
+
+    From the version history: a first version is a start, a later version a
+    change, and a version is superseded in the month its successor loaded.
+    """
+    h = versions.version_history(log_of(spark, base))
+    events = h.select(
+        utc_month(F.col("valid_from")).alias("month"),
+        (F.col("version_no") == 1).cast("long").alias("s"),
+        (F.col("version_no") > 1).cast("long").alias("c"),
+        F.lit(0).cast("long").alias("r"),
+    ).unionByName(
+        h.where(F.col("valid_to").isNotNull()).select(
+            utc_month(F.col("valid_to")).alias("month"), F.lit(0).cast("long").alias("s"),
+            F.lit(0).cast("long").alias("c"), F.lit(1).cast("long").alias("r"),
+        )
+    )
+    return events.groupBy("month").agg(
+        F.sum("s").alias("started"), F.sum("c").alias("changed"), F.sum("r").alias("superseded")
+    )
