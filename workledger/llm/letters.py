@@ -42,7 +42,7 @@ def symbol_table() -> np.ndarray:
     return np.fromiter(map(fold, range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
 
 
-def chunks_of(texts, limit: int = 4_000_000):
+def chunks_of(texts, limit: int = 1_000_000):
     """Split a list of texts into runs of about ``limit`` characters, so that the
     arrays made from one run stay small; a longer text is a run of its own."""
     run, size = [], 0

@@ -2,9 +2,9 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of
 tokens, then the leading tokens, with tokens that hold a digit standing as a
-variable field.  Lines of one leaf that agree in most positions share a template
-whose other positions are variable too.  A template found in several documents
-stays in the first of them and is dropped from the others.
+variable field.  Lines of one leaf that agree in most stretches of their tokens
+share a template whose other stretches are variable too.  A template found in
+several documents stays in the first of them and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -19,58 +19,61 @@ from workledger.sources.tables import read_table
 VARIABLE_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
-SIMILARITY = 0.8
+STRETCHES = 8
+LEAST_AGREED = 6
 
 
 def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, doc_id: str, text: str) -> DataFrame:
-    """Every line with at least ``min_tokens`` tokens: its ``tokens``, its ``leaf`` and its
-    own ``form`` (hash of all tokens, variable fields masked)."""
+    """Every line with at least ``min_tokens`` tokens, as hashes: its ``leaf``, its own
+    ``form`` (all tokens, variable fields masked) and the ``stretches`` it falls into.
+
+    The stretches are eight runs of neighbouring tokens, of equal length, so that
+    a field that varies changes one of them.
+    """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
     masked = F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")), VARIABLE_TOKEN, "<*>")
     tokens = lines.select("doc_id", "line_no", F.split(masked, " ").alias("tokens")).where(F.size("tokens") >= min_tokens)
+    border = [F.floor(F.size("tokens") * F.lit(k) / F.lit(STRETCHES)).cast("int") for k in range(STRETCHES + 1)]
     return tokens.select(
-        "doc_id", "line_no", "tokens",
+        "doc_id", "line_no",
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"),
         F.xxhash64("tokens").alias("form"),
+        F.array(*[F.hash(F.slice("tokens", a + 1, b - a)) for a, b in zip(border, border[1:])]).alias("stretches"),
     )
 
 
-def leaf_templates(forms: DataFrame, similarity: float) -> DataFrame:
+def leaf_templates(forms: DataFrame, least_agreed: int) -> DataFrame:
     """Match the different lines of each leaf with the leaf's template.
 
-    ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``tokens``.
-    A position of the template is constant if over half the lines agree there.
-    Returns the forms that match it in at least ``similarity`` of all positions.
+    ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``stretches``.
+    A stretch of the template is constant if over half the lines agree on it, and
+    variable otherwise.  Returns the forms that agree with at least
+    ``least_agreed`` stretches, with the leaf as their ``template``.
     """
-    votes = (
-        forms.select("leaf", F.posexplode("tokens").alias("at", "token"))
-        .groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
-        .join(forms.groupBy("leaf").agg(F.count("*").alias("lines")), "leaf")
-        .where(F.col("n") * 2 > F.col("lines"))
-    )
-    template = votes.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("constant"))
-    agreed = F.size(F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda at: F.element_at("constant", at) == F.get("tokens", at)))
-    return forms.join(template, "leaf").where(agreed >= F.lit(similarity) * F.size("tokens")).select("form", F.col("leaf").alias("template"))
+    votes = forms.select("leaf", F.posexplode("stretches").alias("at", "stretch")).groupBy("leaf", "at", "stretch").agg(F.count("*").alias("n"))
+    sizes = forms.groupBy("leaf").agg(F.count("*").alias("lines"))
+    constant = votes.join(sizes, "leaf").where(F.col("n") * 2 > F.col("lines"))
+    template = constant.groupBy("leaf").agg(*[F.max(F.when(F.col("at") == k, F.col("stretch"))).alias(f"_{k}") for k in range(STRETCHES)])
+    agreed = sum(F.coalesce((F.get("stretches", F.lit(k)) == F.col(f"_{k}")).cast("int"), F.lit(0)) for k in range(STRETCHES))
+    return forms.join(template, "leaf").where(agreed >= least_agreed).select("form", F.col("leaf").alias("template"))
 
 
-def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS, least_agreed: int = LEAST_AGREED, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to drop: ``doc_id`` and the array ``dropped`` of line numbers (from 0).
 
     A line is dropped if an earlier document (by id) holds a line of the same
     template.  Lines under ``min_tokens`` tokens are too short to tell.  Rows
     without an id neither drop lines nor cause it.
     """
-    parsed = parsed_lines(docs.where(F.col(doc_id).isNotNull()), leading, min_tokens, doc_id, text)
-    lines = cut_lineage(parsed.select("doc_id", "line_no", "leaf", "form"))
-    forms = lines.groupBy("leaf", "form").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    # Only leaves that hold different lines need their tokens compared.
+    lines = cut_lineage(parsed_lines(docs.where(F.col(doc_id).isNotNull()), leading, min_tokens, doc_id, text))
+    forms = cut_lineage(lines.groupBy("leaf", "form", "stretches").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+    # Only leaves that hold different lines need their stretches compared.
     mixed = forms.groupBy("leaf").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).where("n > 1 and first <> last")
-    varied = parsed.join(mixed.select("leaf"), "leaf", "left_semi").dropDuplicates(["leaf", "form"]).select("leaf", "form", "tokens")
-    matched = leaf_templates(varied, similarity)
-    keyed = forms.join(matched, "form", "left").withColumn("template", F.coalesce("template", "form"))
+    matched = leaf_templates(cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi").select("leaf", "form", "stretches")), least_agreed)
+    keyed = forms.select("form", "first", "last").join(matched, "form", "left").withColumn("template", F.coalesce("template", "form"))
     spread = keyed.groupBy("template").agg(F.min("first").alias("kept_in"), F.max("last").alias("last")).where("kept_in <> last")
     repeated = keyed.join(spread.select("template", "kept_in"), "template").select("form", "kept_in")
-    return lines.join(repeated, "form").where("doc_id > kept_in").groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    return lines.select("doc_id", "line_no", "form").join(repeated, "form").where("doc_id > kept_in").groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
 
 def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules) -> DataFrame:

@@ -42,7 +42,8 @@ from workledger.sources.tables import read_table
 
 END_ID = 2
 MIN_PAIR_COUNT = 16
-ROUNDS = 6
+ROUNDS = 5
+BLOCK_CHARACTERS = 3_000_000
 BLOCK_SCHEMA = (
     "shard int, block int, doc_ids binary, known binary, sizes binary, symbols binary, left binary, right binary, "
     "lengths binary, first_rule int, width int, n_tokens long"
@@ -150,7 +151,7 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str | None = None,
         dtype = np.uint16 if first_rule < 1 << 16 else np.uint32
         for batch in batches:
             at = 0
-            for texts in chunks_of(batch["text"]):
+            for texts in chunks_of(batch["text"], BLOCK_CHARACTERS):
                 ids, sizes = encoder.encode(texts)
                 ends = np.cumsum(sizes + 1)
                 with_ends = np.empty(int(ends[-1]), np.uint32)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_BORDER = re.compile(r" (?=\S)")
 # Different pieces that a worker remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 
 
 class _Numbers(dict):
