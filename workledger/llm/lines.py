@@ -31,8 +31,10 @@ def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, doc_id: str, te
     a field that varies changes one of them.
     """
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")), VARIABLE_TOKEN, "<*>")
-    tokens = lines.select("doc_id", "line_no", F.split(masked, " ").alias("tokens")).where(F.size("tokens") >= min_tokens)
+    trimmed = F.btrim("line", F.lit(" \t\r"))
+    # Few lines hold digits, and looking for one is cheaper than looking for fields.
+    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, VARIABLE_TOKEN, "<*>")).otherwise(trimmed)
+    tokens = lines.select("doc_id", "line_no", F.split(masked, r"\s+").alias("tokens")).where(F.size("tokens") >= min_tokens)
     border = [F.floor(F.size("tokens") * F.lit(k) / F.lit(STRETCHES)).cast("int") for k in range(STRETCHES + 1)]
     return tokens.select(
         "doc_id", "line_no",

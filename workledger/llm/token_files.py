@@ -74,12 +74,16 @@ class Grammar:
             symbols = wider
         return symbols
 
-    def slice(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Ids ``start`` to ``stop`` of what ``symbols`` stand for, expanding only the symbols that hold them."""
+    def sizes(self, symbols: np.ndarray) -> np.ndarray:
+        """How many ids each symbol stands for."""
         size = np.ones(len(symbols), np.int64)
         rules = symbols >= self.first_rule
         size[rules] = self.lengths[symbols[rules].astype(np.int64) - self.first_rule]
-        ends = np.cumsum(size)
+        return size
+
+    def slice(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Ids ``start`` to ``stop`` of what ``symbols`` stand for, expanding only the symbols that hold them."""
+        ends = np.cumsum(self.sizes(symbols))
         first = int(np.searchsorted(ends, start, "right"))
         last = int(np.searchsorted(ends, stop, "left")) + 1
         before = int(ends[first - 1]) if first else 0
@@ -178,14 +182,29 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str | None = None,
     known.mapInPandas(blocks, BLOCK_SCHEMA).write.parquet(path)
 
 
-def stored_documents(row) -> Iterator[tuple[int | None, np.ndarray, Grammar]]:
-    """Each document of a stored block: its id, its symbols, and the block's grammar."""
+def stored_block(row) -> tuple[Grammar, np.ndarray]:
+    """The grammar of a stored block, with its symbols, and where each document's symbols end."""
     dtype = np.uint16 if row["width"] == 2 else np.uint32
     symbols, left, right = (np.frombuffer(row[k], dtype) for k in ("symbols", "left", "right"))
     grammar = Grammar(symbols, left, right, np.frombuffer(row["lengths"], "<u4"), int(row["first_rule"]))
-    ends = np.cumsum(np.frombuffer(row["sizes"], "<u4").astype(np.int64))
-    for k, (doc, known) in enumerate(zip(np.frombuffer(row["doc_ids"], "<i8"), row["known"])):
-        yield (int(doc) if known else None), symbols[ends[k - 1] if k else 0 : ends[k]], grammar
+    return grammar, np.cumsum(np.frombuffer(row["sizes"], "<u4").astype(np.int64))
+
+
+def document_range(row, number: int, start: int, stop: int) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of a block's document ``number`` (from 0), without decoding the rest."""
+    grammar, ends = stored_block(row)
+    return grammar.slice(grammar.symbols[ends[number - 1] if number else 0 : ends[number]], start, stop)
+
+
+def block_documents(row) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Every document of a stored block: its id and its ids of tokens."""
+    grammar, ends = stored_block(row)
+    ids = grammar.expand(grammar.symbols)
+    token_ends = np.concatenate([[0], np.cumsum(grammar.sizes(grammar.symbols))])[ends]
+    begin = 0
+    for doc, known, end in zip(np.frombuffer(row["doc_ids"], "<i8").tolist(), row["known"], token_ends.tolist()):
+        yield (doc if known else None), ids[begin:end]
+        begin = end
 
 
 def read_token_table(spark: SparkSession, path: str, describe, schema: str) -> DataFrame:
@@ -205,8 +224,7 @@ def read_token_table(spark: SparkSession, path: str, describe, schema: str) -> D
         for batch in batches:
             for _, row in batch.iterrows():
                 found, start = [], int(row["start"])
-                for doc, symbols, grammar in stored_documents(row):
-                    ids = grammar.expand(symbols)
+                for doc, ids in block_documents(row):
                     found.append((doc, start, len(ids), *describe(ids)))
                     start += len(ids)
                 yield pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", *names]).astype({"doc_id": "Int64"})
