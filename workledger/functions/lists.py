@@ -19,7 +19,7 @@ OUTER_SPACE = r"(?U)^\s+|\s+$"
 # After removing spaces, hyphens, dots and parentheses, a readable phone number
 # is an optional '+' and 7 to 15 digits.
 PHONE_FILLER = r"(?U)[\s\-.()]"
-READABLE_PHONE = r"^\+?[0-9]{7,15}$"
+READABLE_PHONE = r"^\+?[0-9]{7,15}\z"
 
 
 def split_list(c: Column | str, pattern: str = PIPE_PATTERN) -> Column:
@@ -55,7 +55,7 @@ def phone_items(phones: Column) -> Column:
 
 def phone_digits(item: Column) -> Column:
     """Digits of a phone item before any extension, keeping a leading '+'."""
-    before_ext = F.regexp_replace(item, r"(?i)ext.*$", "")
+    before_ext = F.regexp_replace(item, r"(?is)ext.*$", "")
     return F.concat(
         F.when(item.startswith("+"), F.lit("+")).otherwise(F.lit("")),
         F.regexp_replace(before_ext, r"[^0-9]", ""),

@@ -36,7 +36,12 @@ def _reject(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject)
+def _integer(digits: str) -> int:
+    """The integer; one too long for Python's conversion only has to stay beyond 64 bits."""
+    return int(digits) if len(digits) < 1000 else 2**64
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_Members, parse_constant=_reject, parse_int=_integer)
 
 
 def decode_strict(text: str):

@@ -87,18 +87,3 @@ def top_k(df: DataFrame, k: int = 20) -> DataFrame:
     head = df.orderBy(*effort_order()).limit(k)
     w = Window.orderBy(*effort_order())
     return head.select(F.row_number().over(w).cast("int").alias("rank_no"), *df.columns)
-
-
-def dense_ranked(df: DataFrame) -> DataFrame:
-    """Add ``dense_rank_no``: equal totals share a rank, NULL totals get NULL.
-
-    A global dense rank needs one ordered pass.  Instead of a single-partition
-    window over all projects, the distinct totals (far fewer than projects) are
-    ranked and joined back.
-    """
-    totals = df.where(F.col("total_hours").isNotNull()).select("total_hours").distinct()
-    ranks = totals.select(
-        "total_hours",
-        F.dense_rank().over(Window.orderBy(F.col("total_hours").desc())).cast("int").alias("dense_rank_no"),
-    )
-    return df.join(ranks, "total_hours", "left").select(*df.columns, "dense_rank_no")

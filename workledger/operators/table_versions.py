@@ -85,6 +85,3 @@ class VersionedTable:
         cond = [current[k].eqNullSafe(updates[k]) for k in keys]
         kept = current.join(updates, cond, "left_anti")
         return self.replace(kept.unionByName(updates.select(*current.columns)), version)
-
-    def read_version(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(version))

@@ -266,21 +266,19 @@ def late_loaded_assignments(spark: SparkSession, base: str, late_after_days: int
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("assigned_at")
     return log.where(
         F.col("assigned_at").isNotNull()
-        & (F.col("loaded_at") > F.col("assigned_at") + F.expr(f"INTERVAL {int(late_after_days)} DAYS"))
+        & (delay_us > F.lit(late_after_days * 86_400_000_000))
     ).select("assign_id", "loaded_at", "assigned_at", F.floor(delay_us / F.lit(3_600_000_000)).cast("long").alias("delay_hours"))
 
 
-def assignments_monthly_layout(spark: SparkSession, base: str, target: str | None = None, files_per_month: int = 4) -> DataFrame:
+def assignments_monthly_layout(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Write the current state partitioned by month of effect; count rows per partition.
 
-    Rows are spread over ``files_per_month`` writers per month (hash of the
-    assignment id), so a busy month is written by several tasks and a quiet
-    one does not produce a file per input task.
+    Rows are gathered by month, and Spark splits a busy month over as many
+    writers as its size needs and joins quiet ones.
     """
     target = target or new_work_path(spark, "assignments_by_month")
     cur = current(spark, base).withColumn("month", utc_month(F.col("assigned_at")))
-    spread = F.pmod(F.xxhash64("assign_id"), F.lit(files_per_month))
-    sinks.write_parquet(cur.repartition(F.col("month"), spread), target, partition_by=["month"])
+    sinks.write_parquet(cur.hint("rebalance", "month"), target, partition_by=["month"])
     schema = T.StructType(TABLE_SCHEMAS["assignments"].fields + [T.StructField("month", T.StringType())])
     back = spark.read.schema(schema).parquet(target)
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
@@ -323,12 +321,17 @@ def employee_weekly_load(spark: SparkSession, base: str) -> DataFrame:
 
 def project_staffing(spark: SparkSession, base: str) -> DataFrame:
     """Staff, assignment rows, total and mean hours per project."""
-    cur = current(spark, base).join(projects_once(spark, base).select("proj_id"), "proj_id", "left_semi")
-    return cur.groupBy("proj_id").agg(
-        F.count_distinct("emp_id").alias("staff"),
-        F.count(F.lit(1)).alias("assignments"),
-        F.sum("hours_per_week").alias("total_hours"),
-        F.avg("hours_per_week").alias("avg_hours"),
+    # One row per project and employee before the join, so that a project which
+    # everyone books to doesn't send its whole log to one task.
+    per_employee = current(spark, base).groupBy("proj_id", "emp_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hours_per_week").alias("hours"), F.count("hours_per_week").alias("with_hours")
+    )
+    known = per_employee.join(projects_once(spark, base).select("proj_id"), "proj_id", "left_semi")
+    return known.groupBy("proj_id").agg(
+        F.count("emp_id").alias("staff"),
+        F.sum("n").alias("assignments"),
+        F.sum("hours").alias("total_hours"),
+        F.try_divide(F.sum("hours"), F.sum("with_hours")).alias("avg_hours"),
     )
 
 

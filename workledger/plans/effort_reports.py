@@ -68,7 +68,7 @@ def effort_table(spark: SparkSession, base: str) -> DataFrame:
 
 def export_effort_report(report: DataFrame, target: str) -> DataFrame:
     """Write the ordered report as one CSV file with a header and read it back."""
-    sinks.write_csv_report(report, target)
+    sinks.write_csv_report(report, target, effort.effort_order())
     return sinks.read_csv_dataset(report.sparkSession, target, EFFORT_SCHEMA)
 
 

@@ -20,8 +20,8 @@ from workledger.plans.assignment_log import current, monthly_effort
 from workledger.sources.tables import read_table
 
 
-def skill_features(spark: SparkSession, base: str, min_holders: int = 2) -> DataFrame:
-    """(emp_id, experience, skills, features): one binary skill vector per employee."""
+def skill_features(spark: SparkSession, base: str) -> DataFrame:
+    """(emp_id, experience, skills, features): one binary vector of all skills per employee."""
     emps = read_table(spark, base, "employees")
     parsed = profiles.parse_profile("profilejson")
     rows = emps.select(
@@ -29,7 +29,7 @@ def skill_features(spark: SparkSession, base: str, min_holders: int = 2) -> Data
         parsed["experience"].alias("experience"),
         F.coalesce(profiles.normalized_skills(parsed["skills"]), F.array().cast("array<string>")).alias("skills"),
     )
-    vectorizer = CountVectorizer(inputCol="skills", outputCol="features", binary=True, minDF=float(min_holders))
+    vectorizer = CountVectorizer(inputCol="skills", outputCol="features", binary=True, minDF=1.0, vocabSize=2**31 - 1)
     return vectorizer.fit(rows).transform(rows)
 
 
@@ -75,7 +75,7 @@ def employee_skill_clusters(spark: SparkSession, base: str, k: int = 8, seed: in
     Returns each employee's cluster with the cluster's size and its three
     most held skills, to staff by skill profile.
     """
-    feats = skill_features(spark, base, min_holders=1).where(F.size("skills") > 0)
+    feats = skill_features(spark, base).where(F.size("skills") > 0)
     model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, distanceMeasure="cosine").fit(feats)
     assigned = model.transform(feats).select("emp_id", F.col("cluster").cast("int").alias("cluster"), "skills")
     held = assigned.select("cluster", F.explode("skills").alias("skill")).groupBy("cluster", "skill").agg(
@@ -98,18 +98,21 @@ def project_hours_forecast(spark: SparkSession, base: str, window_months: int =
     with bookings; a month without bookings counts as 0 hours.  The least
     squares line through (month index, hours) is computed from per-project
     sums only, so months without rows never have to be materialised, and the
-    line is extended one month.  Forecasts are floored at 0.
+    line is extended one month.  Forecasts are floored at 0, and a project whose
+    bookings are all older than the history is forecast at 0.
     """
     m = monthly_effort(current(spark, base)).withColumn(
         "idx", (F.year(F.to_date(F.concat("month", F.lit("-01")))) * 12 + F.month(F.to_date(F.concat("month", F.lit("-01"))))).cast("long")
     )
     last = m.agg(F.max("idx").alias("last_idx"))
     w = float(window_months)
-    recent = m.join(last, F.col("idx") > F.col("last_idx") - window_months).withColumn(
+    # Months before the history keep their project in the result with 0 hours.
+    recent = F.col("idx") > F.col("last_idx") - window_months
+    history = m.crossJoin(F.broadcast(last)).withColumn(
         "x", (F.col("idx") - (F.col("last_idx") - window_months + 1)).cast("double")
-    ).withColumn("y", F.coalesce(F.col("total_hours"), F.lit(0)).cast("double"))
-    sums = recent.groupBy("proj_id", "last_idx").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.count(F.lit(1)).alias("months_booked")
+    ).withColumn("y", F.when(recent, F.coalesce(F.col("total_hours"), F.lit(0))).otherwise(0).cast("double"))
+    sums = history.groupBy("proj_id", "last_idx").agg(
+        F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.count_if(recent).alias("months_booked")
     )
     sx = w * (w - 1) / 2
     sxx = (w - 1) * w * (2 * w - 1) / 6

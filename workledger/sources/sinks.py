@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Options that make Spark's CSV writer round-trip every string: RFC 4180 quoting
 # with doubled quotes, no trimming of outer spaces, NULL as an empty unquoted
@@ -64,15 +64,15 @@ def write_csv(df: DataFrame, target: str) -> str:
     return target
 
 
-def write_csv_report(df: DataFrame, target: str) -> str:
-    """Write an ordered report as a folder holding a single CSV part file.
+def write_csv_report(df: DataFrame, target: str, order: list[Column]) -> str:
+    """Write a report, sorted by ``order``, as a folder holding a single CSV part file.
 
-    ``df`` must already be sorted; ``coalesce(1)`` concatenates the sorted
-    range partitions in order, so the file keeps the row order.  One task
-    writes the file, so use this for reports, not for bulk data.
+    The rows are sorted in the partition that is written, so the file keeps
+    their order.  One task writes the file, so use this for reports, not for
+    bulk data.
     """
     check_target(df, target)
-    df.coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
 
 
