@@ -45,6 +45,9 @@ CASES = [
     (al.employee_overbooking, al.EMPLOYEE_OVERBOOKING_SQL),
     (al.assignment_churn_monthly, al.ASSIGNMENT_CHURN_SQL),
     (al.assignments_outside_project_dates, al.ASSIGNMENTS_OUTSIDE_PROJECT_DATES_SQL),
+    (al.project_effort_restatement, al.PROJECT_EFFORT_RESTATEMENT_SQL),
+    (er.load_check_counts_sql, er.LOAD_CHECK_COUNTS_SQL),
+    (er.assignment_count_action, "SELECT COUNT(*) AS assignment_count FROM assignments"),
     (al.assignments_upsert_merge, al.UPSERT_MERGE_SQL),
     (org.manager_chain_depth, org.MANAGER_CHAIN_SQL),
     (org.org_rollup_hours, org.ORG_ROLLUP_SQL),

@@ -34,6 +34,14 @@ PROFILES = [
     ("not json", (None, None), None),
     ('[{"experience":5}]', (None, None), None),
     ("{}", (None, None), None),
+    ('{"experience":1,"experience":"2"}', (None, None), "1"),
+    ('{"experience":"2","experience":1}', (1, None), "2"),
+    ('{"experience":1,"experience":3000000000}', (None, None), "1"),
+    ('{"skills":["a"],"experience":3,"skills":"b"}', (3, None), "3"),
+    ('{"skills":"b","skills":["a"]}', (None, ["a"]), None),
+    ('{"experience": 5.50}', (None, None), "5.50"),
+    ('{"experience":1e2,"skills":[]}', (None, []), "1e2"),
+    ('{"old":{"experience":1.0},"experience":2.0}', (None, None), "2.0"),
 ]
 
 
@@ -135,3 +143,8 @@ def test_schema_merge_rules():
         "c.x": "STRING", "c.y": "BOOLEAN", "d": "ARRAY<STRING>", "e": "ARRAY<STRUCT<m: STRING, n: BIGINT>>",
         "e[].m": "STRING", "e[].n": "BIGINT", "f": "STRING", "g": "DOUBLE", "h": "STRING",
     }
+
+
+def test_schema_of_keys_with_dots_and_brackets():
+    kinds = {pk["path"]: {pk["kind"]} for pk in strict_json.path_kinds('{"a.b": 1, "c[]": {"d.e": [true]}}')}
+    assert strict_json.merge_types(kinds) == {"a.b": "BIGINT", "c[]": "STRUCT<d.e: ARRAY<BOOLEAN>>", "c[].d.e": "ARRAY<BOOLEAN>"}

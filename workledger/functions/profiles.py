@@ -2,7 +2,7 @@
 
 Two readings exist and they are not interchangeable:
 
-* typed: ``from_json`` against ``PROFILE_SCHEMA``.  ``experience`` is kept only
+* typed: a struct of ``experience`` and ``skills``.  ``experience`` is kept only
   when it is a JSON integer in 32-bit range; ``skills`` only when it is a list.
   A duplicated key takes its last value.
 * by path: ``get_json_object(text, '$.experience')`` without a schema, always
@@ -16,27 +16,37 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from workledger.functions.lists import strip_space
 
-# The declared profile: years of experience and a list of skills.
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("experience", T.IntegerType(), True),
-    T.StructField("skills", T.ArrayType(T.StringType()), True),
-])
+# Numbers that stand as the value of the key experience.
+EXPERIENCE_NUMBERS = r"""["']experience["']\s*:\s*(-?[0-9][0-9.eE+-]*)"""
 
 
 def parse_profile(text: Column | str) -> Column:
     """The typed profile struct; NULL for NULL or empty text."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, PROFILE_SCHEMA)
+
+    def typed(profile: Column) -> Column:
+        experience, skills = profile["experience"], profile["skills"]
+        return F.when(profile.isNotNull(), F.struct(
+            F.when(F.schema_of_variant(experience) == "BIGINT", F.try_variant_get(experience, "$", "int")).alias("experience"),
+            F.when(F.schema_of_variant(skills).startswith("ARRAY"), F.try_variant_get(skills, "$", "array<string>")).alias("skills"),
+        ))
+
+    # Typed parsing would keep an earlier value where a repeated key ends in one of
+    # another type, so types are checked afterwards.  The text is parsed once.
+    untyped = F.from_json(c, "experience variant, skills variant")
+    return F.get(F.transform(F.array(untyped), typed), F.lit(0))
 
 
 def experience_by_path(text: Column | str) -> Column:
     """The value at ``$.experience`` as written, never cast."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.get_json_object(c, "$.experience")
+    value = F.get_json_object(c, "$.experience")
+    # Decimals come back in a normal form (5.5 for 5.50), so they are looked up in the text.
+    same = F.filter(F.regexp_extract_all(c, F.lit(EXPERIENCE_NUMBERS)), lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & value.rlike("[.E]"), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
 
 
 def normalized_skills(skills: Column) -> Column:

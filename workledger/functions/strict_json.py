@@ -9,6 +9,8 @@ Arrow-batched pandas UDFs inside the tasks that hold the rows.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql import types as T
 # RFC 8259 white space: space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
 
+# The step from a list to its elements, in a path whose other steps are names.
+ANY_ELEMENT = 0
+
 PATH_KINDS = T.ArrayType(T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -79,7 +84,8 @@ def value_kind_64(value) -> str:
 def path_kinds(text: str | None) -> list[dict] | None:
     """Distinct (field path, value kind) pairs of every value in a strict JSON object.
 
-    Members are joined by '.', list elements by '[]' (``certs[].name``).
+    A path is a JSON list of its steps: a member's name, or 0 for any element of
+    a list.  Names may hold any character, so joined text couldn't be split again.
     """
     if text is None or not text.strip():
         return None
@@ -89,16 +95,16 @@ def path_kinds(text: str | None) -> list[dict] | None:
         return None
     if not isinstance(root, _Members):
         return None
-    seen: dict[tuple[str, str], None] = {}
-    stack = [(f"{k}", v) for k, v in root]
+    seen: dict[tuple, None] = {}
+    stack = [((k,), v) for k, v in root]
     while stack:
         path, v = stack.pop()
         seen[(path, value_kind_64(v))] = None
         if isinstance(v, _Members):
-            stack.extend((f"{path}.{k}", x) for k, x in v)
+            stack.extend(((*path, k), x) for k, x in v)
         elif isinstance(v, list):
-            stack.extend((f"{path}[]", x) for x in v)
-    return [{"path": p, "kind": k} for p, k in seen]
+            stack.extend(((*path, ANY_ELEMENT), x) for x in v)
+    return [{"path": json.dumps(p), "kind": k} for p, k in seen]
 
 
 def profile_status(text: str | None) -> str | None:
@@ -147,48 +153,40 @@ def json_path_kinds(texts: pd.Series) -> pd.Series:
 
 
 def merge_types(kinds_by_path: dict[str, set[str]]) -> dict[str, str]:
-    """SQL type text of every named field path from the kinds seen at each path.
+    """SQL type text of every named field from the kinds seen at each path.
 
-    Integers within 64 bits give BIGINT, any decimal (or larger integer) among
-    numbers DOUBLE, booleans BOOLEAN, lists ARRAY<element>, objects STRUCT<members
-    sorted by name>; strings, conflicts and paths seen only as null give STRING.
+    Fields are named by their members joined by '.', with '[]' for list elements
+    (``certs[].name``).  Integers within 64 bits give BIGINT, any decimal (or
+    larger integer) among numbers DOUBLE, booleans BOOLEAN, lists ARRAY<element>,
+    objects STRUCT<members sorted by name>; strings, conflicts and paths seen only
+    as null give STRING.
     """
-    memo: dict[str, str] = {}
-
-    def type_of(path: str) -> str:
-        if path in memo:
-            return memo[path]
-        kinds = kinds_by_path.get(path, set()) - {"null"}
-        if kinds == {"object"}:
-            prefix = path + "."
-            members = sorted({p[len(prefix):].split(".")[0].split("[]")[0] for p in kinds_by_path if p.startswith(prefix)})
-            out = "STRUCT<" + ", ".join(f"{m}: {type_of(prefix + m)}" for m in members) + ">"
-        elif kinds == {"array"}:
-            out = f"ARRAY<{type_of(path + '[]')}>"
-        elif kinds == {"integer"}:
-            out = "BIGINT"
-        elif kinds and kinds <= {"integer", "decimal"}:
-            out = "DOUBLE"
-        elif kinds == {"boolean"}:
-            out = "BOOLEAN"
-        else:
-            out = "STRING"
-        memo[path] = out
-        return out
+    kinds = {tuple(json.loads(path)): found - {"null"} for path, found in kinds_by_path.items()}
+    members = defaultdict(set)
+    for *parent, name in kinds:
+        if name != ANY_ELEMENT:
+            members[tuple(parent)].add(name)
+
+    @cache
+    def type_of(path: tuple) -> str:
+        found = kinds.get(path, set())
+        if found == {"object"}:
+            return "STRUCT<" + ", ".join(f"{m}: {type_of((*path, m))}" for m in sorted(members[path])) + ">"
+        if found == {"array"}:
+            return f"ARRAY<{type_of((*path, ANY_ELEMENT))}>"
+        if found == {"integer"}:
+            return "BIGINT"
+        if found and found <= {"integer", "decimal"}:
+            return "DOUBLE"
+        return "BOOLEAN" if found == {"boolean"} else "STRING"
 
     result: dict[str, str] = {}
-
-    def visit(path: str) -> None:
-        result[path] = type_of(path)
-        node, t = path, type_of(path)
-        while t.startswith("ARRAY<"):
-            node, t = node + "[]", type_of(node + "[]")
-        if t.startswith("STRUCT<"):
-            prefix = node + "."
-            for m in sorted({p[len(prefix):].split(".")[0].split("[]")[0] for p in kinds_by_path if p.startswith(prefix)}):
-                visit(prefix + m)
-
-    tops = sorted({p.split(".")[0].split("[]")[0] for p in kinds_by_path})
-    for top in tops:
-        visit(top)
+    work = [((name,), name) for name in members[()]]
+    while work:
+        path, field = work.pop()
+        result[field] = type_of(path)
+        while kinds.get(path) == {"array"}:
+            path, field = (*path, ANY_ELEMENT), field + "[]"
+        if kinds.get(path) == {"object"}:
+            work += [((*path, m), f"{field}.{m}") for m in members[path]]
     return result

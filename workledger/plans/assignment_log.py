@@ -532,3 +532,40 @@ def assignment_churn_monthly(spark: SparkSession, base: str) -> DataFrame:
     return events.groupBy("month").agg(
         F.sum("s").alias("started"), F.sum("c").alias("changed"), F.sum("r").alias("superseded")
     )
+
+
+# DuckDB statement of monthly hours at each month's close and now.
+PROJECT_EFFORT_RESTATEMENT_SQL = """
+WITH d AS (SELECT DISTINCT *, date_trunc('month', assigned_at AT TIME ZONE 'UTC') AS m FROM assignments),
+closing AS (SELECT * FROM d a WHERE loaded_at AT TIME ZONE 'UTC' < m + INTERVAL 1 MONTH AND NOT EXISTS (
+  SELECT 1 FROM d b WHERE b.assign_id = a.assign_id AND b.loaded_at > a.loaded_at AND b.loaded_at AT TIME ZONE 'UTC' < a.m + INTERVAL 1 MONTH)),
+latest AS (SELECT * FROM d a WHERE loaded_at = (SELECT MAX(loaded_at) FROM d b WHERE b.assign_id = a.assign_id)),
+both_states AS (SELECT proj_id, m, 1 AS c, hours_per_week AS ch, 0 AS n, NULL AS nh FROM closing
+  UNION ALL SELECT proj_id, m, 0, NULL, 1, hours_per_week FROM latest)
+SELECT proj_id, strftime(m, '%Y-%m') AS month, CAST(SUM(c) AS BIGINT) AS closing_assignments,
+       CAST(COALESCE(SUM(ch), 0) AS BIGINT) AS closing_hours, CAST(SUM(n) AS BIGINT) AS current_assignments,
+       CAST(COALESCE(SUM(nh), 0) AS BIGINT) AS current_hours
+FROM both_states WHERE proj_id IS NOT NULL AND m IS NOT NULL GROUP BY proj_id, m
+"""
+
+
+def project_effort_restatement(spark: SparkSession, base: str) -> DataFrame:
+    """Each project's monthly hours as known at the month's close and as known now.
+
+    A version counts at the close of its month if it was loaded by then and its
+    successor was not, so one pass over the versions gives both states.
+    """
+    month = utc_month(F.col("assigned_at"))
+    successor = F.lead("loaded_at").over(Window.partitionBy("assign_id").orderBy("loaded_at"))
+    known = versions.distinct_versions(log_of(spark, base)).withColumn("next_load", successor).withColumn("month", month)
+    now = F.col("next_load").isNull()
+    at_close = (utc_month(F.col("loaded_at")) <= F.col("month")) & (now | (utc_month(F.col("next_load")) > F.col("month")))
+    states = known.where("proj_id is not null and month is not null").select("proj_id", "month", "hours_per_week", now.alias("now"), at_close.alias("at_close"))
+
+    def hours(state: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(state), F.col("hours_per_week"))), F.lit(0)).cast("long")
+
+    return states.where("now or at_close").groupBy("proj_id", "month").agg(
+        F.count_if("at_close").alias("closing_assignments"), hours("at_close").alias("closing_hours"),
+        F.count_if("now").alias("current_assignments"), hours("now").alias("current_hours"),
+    )
