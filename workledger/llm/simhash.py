@@ -24,6 +24,7 @@ from workledger.sources.tables import read_table
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 SEED = 42
 PAIRS_AT_ONCE = 2_000_000
+PRINTS_PER_TASK = 200_000
 
 
 def fingerprint_of(text: str | None, shingle_words: int) -> int:
@@ -135,7 +136,8 @@ def linked_prints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         yield pd.DataFrame({"src": forest[0], "dst": forest[1]})
 
     met = prints.mapInPandas(_meet, "cell long, home boolean, print long, node long")
-    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task holds its cells in memory, so their number follows the number of prints.
+    partitions = max(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), prints.count() // PRINTS_PER_TASK + 1)
     return met.repartition(partitions, "cell").mapInPandas(link, "src long, dst long").distinct()
 
 
