@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.llm.letters import DIGIT, OTHER_LETTER, PUNCTUATION, SPACE, SYMBOL, UPPER, chunks_of, code_points, symbol_table
+from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
 
 PASSAGE = 512
@@ -113,12 +114,13 @@ def fit(passages: np.ndarray, count: np.ndarray, label: np.ndarray, steps: int =
     return AttentionModel(mean, scale, w)
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> AttentionModel | None:
-    """Fit on at most ``per_label`` documents of each label, chosen by a hash of the text.
+def learn_quality(docs: DataFrame, labels: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text", label: str = "quality", per_label: int = SAMPLE_PER_LABEL) -> AttentionModel | None:
+    """Fit on at most ``per_label`` documents of each label, chosen by a hash of the id.
 
-    Passages are encoded by the tasks; only their few features reach the driver,
-    for at most 64 passages of a document, evenly spread.  Returns None if a
-    label is missing.
+    ``labels`` holds ids and labels (default: ``docs`` itself).  The sample is chosen
+    among ids alone, so no text is shuffled.  Passages are encoded by the tasks;
+    only their few features reach the driver, for at most 64 passages of a
+    document, evenly spread.  Returns None if a label is missing.
     """
 
     @F.pandas_udf("struct<features: binary, passages: int>")
@@ -131,12 +133,13 @@ def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality
                 rows.append((features[chosen].astype(np.float32).tobytes(), len(chosen)))
         return pd.DataFrame(rows, columns=["features", "passages"])
 
-    texts = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = None
-    for value in (0, 1):
-        part = texts.where(F.col("label") == value).withColumn("order", F.xxhash64("text")).orderBy("order").limit(per_label)
-        sample = part if sample is None else sample.union(part)
-    rows = sample.select("label", encode("text").alias("code")).select("label", "code.*").toPandas()
+    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rated = (docs if labels is None else labels).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    known = cut_lineage(rated.dropna().distinct().join(texts.select("id"), "id", "left_semi"))
+    good, bad = (known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(per_label) for value in (1, 0))
+    # At most twice per_label ids, so the table may be broadcast.
+    chosen = F.broadcast(cut_lineage(good.union(bad)))
+    rows = texts.join(chosen, "id").select("id", "label", encode("text").alias("code")).dropDuplicates(["id", "label"]).select("label", "code.*").toPandas()
     if rows["label"].nunique() < 2:
         return None
     features = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES).astype(float)
@@ -165,7 +168,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = read_table(spark, base, "labels").select("doc_id", "quality").dropna()
-    model = learn_quality(docs.where(~held_out).join(labels, "doc_id"))
+    labels = read_table(spark, base, "labels").select("doc_id", "quality")
+    model = learn_quality(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
