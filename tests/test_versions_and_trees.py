@@ -66,6 +66,19 @@ def test_versioned_table_replay(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, versions.current_state(frame(spark, rows)).collect()))
 
 
+def test_merges_write_their_own_rows_between_snapshots(spark, scratch):
+    rows = log_rows()
+    table = VersionedTable(spark, os.path.join(scratch, "merged"))
+    table.replace(versions.current_state(frame(spark, rows[:2])), 0)
+    for n in range(1, 19):
+        table.merge(frame(spark, rows[n % len(rows):][:2]), n)
+    assert table.committed() == [0, 16] and len(table.committed("changes")) == 18
+    want = sorted(map(tuple, versions.current_state(frame(spark, rows)).collect()))
+    assert sorted(map(tuple, table.read().collect())) == want
+    table.merge(frame(spark, rows[16 % len(rows):][:2]), 16)  # a batch repeated after its snapshot
+    assert sorted(map(tuple, table.read().collect())) == want
+
+
 def brute_ancestors(parent):
     out = {}
     for n in parent:

@@ -1,12 +1,13 @@
-"""A keyed table kept as committed Parquet snapshots.
-
-Plain Parquet has no in-place update, so a merge writes the merged rows as a
-new snapshot folder ``v=<n>`` and the table is whatever the highest committed
-snapshot holds (a snapshot is committed once Spark's ``_SUCCESS`` marker is
-there).  A merge stopped half-way leaves an uncommitted folder that readers
-ignore and the next merge overwrites, so a resumed or repeated merge ends with
-the same table.  Listing uses Hadoop's file system API, so any store the
-cluster can write (HDFS, object stores, local disk) works.
+"""A keyed table kept as committed Parquet snapshots and changes.
+
+Plain Parquet has no in-place update.  A replacement writes a whole snapshot
+folder ``v=<n>``; a merge writes only its own rows, as ``changes=<n>``, and every
+sixteenth one also writes a snapshot.  The table is the highest committed snapshot
+with the changes after it, the newest load of a key winning (a folder is committed
+once Spark's ``_SUCCESS`` marker is there).  A merge stopped half-way leaves an
+uncommitted folder that readers ignore and the next merge overwrites, so a resumed
+or repeated merge ends with the same table.  Listing uses Hadoop's file system API,
+so any store the cluster can write (HDFS, object stores, local disk) works.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from workledger.operators import versions
 from workledger.sources import sinks
 
-_SNAPSHOT = re.compile(r"^v=(\d+)$")
+_FOLDER = re.compile(r"^(v|changes)=(\d+)$")
+SNAPSHOT_EVERY = 16
 
 
 class VersionedTable:
@@ -31,28 +33,35 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
 
-    def committed(self) -> list[int]:
-        """Numbers of the committed snapshots, ascending."""
+    def committed(self, kind: str = "v") -> list[int]:
+        """Numbers of the committed snapshots, or of the committed ``changes``, ascending."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
             return []
         found = []
         for status in fs.listStatus(root):
-            m = _SNAPSHOT.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
+            m = _FOLDER.match(status.getPath().getName())
+            if m and m.group(1) == kind and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(m.group(2)))
         return sorted(found)
 
-    def _path(self, n: int) -> str:
-        return f"{self.root}/v={n:08d}"
+    def _path(self, n: int, kind: str = "v") -> str:
+        return f"{self.root}/{kind}={n:08d}"
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The latest committed snapshot, or the latest one older than ``before``."""
+        """The table as of its last write, or as of the last write older than ``before``."""
         done = [n for n in self.committed() if before is None or n < before]
         if not done:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
-        return self.spark.read.parquet(self._path(done[-1]))
+        snapshot = self.spark.read.parquet(self._path(done[-1]))
+        changes = [self._path(n, "changes") for n in self.committed("changes") if n > done[-1] and (before is None or n < before)]
+        if not changes:
+            return snapshot
+        return versions.merge_latest(snapshot, self.spark.read.schema(snapshot.schema).parquet(*changes))
+
+    def _next(self) -> int:
+        return max(self.committed() + self.committed("changes"), default=0) + 1
 
     def exists(self) -> bool:
         return bool(self.committed())
@@ -64,15 +73,19 @@ class VersionedTable:
         micro-batch (same version number) harmless.
         """
         if version is None:
-            done = self.committed()
-            version = (done[-1] + 1) if done else 1
+            version = self._next()
         sinks.write_parquet(df, self._path(version))
         return version
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Upsert ``batch`` by assignment id, the newest load winning."""
-        current = self.read(before=version)
-        return self.replace(versions.merge_latest(current, batch.select(*current.columns)), version)
+        version = self._next() if version is None else version
+        snapshot = self.committed()[-1]
+        columns = self.spark.read.parquet(self._path(snapshot)).columns
+        sinks.write_parquet(versions.current_state(batch.select(*columns)), self._path(version, "changes"))
+        if version - snapshot >= SNAPSHOT_EVERY:
+            self.replace(self.read(before=version + 1), version)
+        return version
 
     def upsert(self, updates: DataFrame, keys: list[str], version: int | None = None) -> int:
         """Replace the rows whose ``keys`` appear in ``updates`` and add new keys.
