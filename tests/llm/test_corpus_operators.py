@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, odd_rows, prose
 from workledger.llm import components, lines, mixing, nearest, packing, simhash
+from workledger.operators.components import connected_components
 
 
 def smallest_reachable(nodes, links):
@@ -24,7 +25,7 @@ def smallest_reachable(nodes, links):
 def test_components_of_a_long_path_and_random_links(spark):
     pick = random.Random(3)
     links = [(k, k + 1) for k in range(100, 160)] + [(pick.randrange(60), pick.randrange(60)) for _ in range(40)]
-    found = components.connected_components(spark.createDataFrame(links, "src long, dst long"))
+    found = connected_components(spark.createDataFrame(links, "src long, dst long"))
     expected = smallest_reachable({n for e in links for n in e}, links)
     assert dict(map(tuple, found.collect())) == {n: c for n, c in expected.items() if n != c}
     forest = components.spanning_edges(np.array(links).T)

@@ -1,12 +1,8 @@
-"""Connected components of large graphs, on Spark and within one task."""
+"""Connected components within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from workledger.session import cut_lineage
 
 
 def spanning_edges(edges: np.ndarray) -> np.ndarray:
@@ -29,28 +25,3 @@ def spanning_edges(edges: np.ndarray) -> np.ndarray:
             break
     inner = np.flatnonzero(label != np.arange(len(nodes)))
     return np.stack([nodes[inner], nodes[label[inner]]])
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every node of ``edges`` (``src``, ``dst``) its component's smallest node.
-
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours to its smallest neighbour, then its smaller neighbours.  The
-    graph turns into stars whose centres are the smallest nodes, in a number of
-    rounds that grows with the logarithm of the longest path.  Returns ``node``
-    and ``component`` for the nodes other than the centres.
-    """
-    edges = cut_lineage(edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
-    state = None
-    while True:
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if seen == state or seen[0] == 0:
-            return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-        state = seen
-        both = edges.union(edges.select("dst", "src"))
-        least = both.groupBy("src").agg(F.min("dst").alias("m")).select("src", F.least("src", "m").alias("m"))
-        large = both.join(least, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
-        least = large.groupBy("src").agg(F.min("dst").alias("m"))
-        joined = large.join(least, "src")
-        small = joined.select(F.explode(F.array(F.struct("src", F.col("m").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("m").alias("dst")))).alias("e"))
-        edges = cut_lineage(small.select("e.src", "e.dst").where("src <> dst").distinct())

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm.components import connected_components, spanning_edges
+from workledger.llm.components import spanning_edges
+from workledger.operators.components import connected_components
 from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
 
