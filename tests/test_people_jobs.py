@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from workledger.functions.text import name_key_of
 from workledger.plans import employees, releases, skills
 from workledger.plans.assignment_log import current
 from workledger.sources import csv_files
@@ -117,3 +118,46 @@ def test_release_hides_everyone_among_five(spark, small, stored, bookings, scrat
     assert not {"emp_id", "assign_id"} & set(booked.columns)
     assert Counter(r.person for r in booked.collect()) == Counter(code[r.emp_id] for r in bookings if code.get(r.emp_id) in expected)
     assert tuple(spark.read.parquet(f"{scratch}/summary").first()) == (len(expected), len(stored) - len(expected))
+
+
+def test_skill_hours_sum_each_holder_once(spark, small, held, bookings):
+    hours = Counter()
+    for b in bookings:
+        hours[b.emp_id] += b.hours_per_week or 0
+    expected = {s: (sum(s in mine for mine in held.values()), sum(hours[e] for e, mine in held.items() if s in mine)) for s in set().union(*held.values())}
+    assert {r.skill: (r.holders, r.total_hours) for r in skills.skill_hours(spark, small).collect()} == expected
+
+
+def test_shared_phones_and_names_list_their_employees(spark, small, stored, odd):
+    for base in (small, odd):
+        rows = spark.read.parquet(f"{base}/employees.parquet").collect()
+        phones, names = defaultdict(set), defaultdict(list)
+        for r in employees.phone_numbers_normalized(spark, base).collect():
+            phones[r.phone_digits].add(r.emp_id)
+        for r in rows:
+            names[name_key_of(r.full_name)].append(r.emp_id)
+        shared = {r.phone_digits: r.emp_ids for r in employees.shared_phone_numbers(spark, base).collect()}
+        assert shared == {d: sorted(e) for d, e in phones.items() if d and len(e) > 1}
+        alike = {r.name_key: (r.employees, r.emp_ids) for r in employees.employee_name_duplicates(spark, base).collect()}
+        assert alike == {k: (len(e), sorted(e)) for k, e in names.items() if len(e) > 1}
+    assert name_key_of(" JOSE\u0301  Li ") == name_key_of("jos\u00e9 li")
+
+
+def test_census_counts_the_kinds_of_each_key(spark, small, stored):
+    kinds = {int: "integer", float: "decimal", str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    expected = Counter()
+    for r in stored.values():
+        if strict_object(r.profilejson) is not None:
+            # Every object keeps all of its pairs, repeated keys included.
+            pairs = json.loads(r.profilejson, object_pairs_hook=lambda found: {"pairs": found})["pairs"]
+            expected.update({(k, kinds[type(v)]) for k, v in pairs})
+    got = {(r.key_name, r.value_kind): r.employees for r in employees.profile_key_census(spark, small).collect()}
+    assert got == dict(expected)
+
+
+def test_drift_lists_experience_that_typing_loses(spark, small):
+    typed = {r.emp_id: r.experience for r in employees.employee_profiles_typed(spark, small).collect()}
+    written = {r.emp_id: r.experience_years for r in employees.employees_enriched_parquet(spark, small).collect()}
+    expected = {e: (typed[e], w) for e, w in written.items() if w is not None and str(typed[e]) != w}
+    got = {r.emp_id: (r.experience, r.experience_years) for r in employees.profile_experience_type_drift(spark, small).collect()}
+    assert got == expected and any(t is None for t, _ in got.values())
