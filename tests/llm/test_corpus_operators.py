@@ -70,6 +70,17 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert lines.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def left_of(spark, *texts):
+    docs = spark.createDataFrame([(k, text, None, None, 0) for k, text in enumerate(texts)], SCHEMA)
+    return [r.text for r in lines.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_words_may_vary_all_over_a_long_line(spark):
+    words = prose("en", 40, 1).split()
+    other = [f"{word}ish" if at in (5, 12, 19, 26, 33, 39) else word for at, word in enumerate(words)]
+    assert left_of(spark, " ".join(words), " ".join(other)) == [" ".join(words), ""]
+
+
 def brute_targets(sizes, weights=(1, 2, 3), most=3.0):
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}

@@ -2,14 +2,14 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the number of
 tokens, then the leading tokens, with tokens that hold a digit standing as a
-variable field.  Lines of one leaf that agree in most stretches of their tokens
-share a template whose other stretches are variable too.  A template found in
-several documents stays in the first of them and is dropped from the others.
+variable field.  Lines of one leaf that agree in most positions share a template.
+A template found in several documents stays in the first of them and is dropped
+from the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.session import cut_lineage
@@ -19,62 +19,83 @@ from workledger.sources.tables import read_table
 VARIABLE_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
-STRETCHES = 8
-LEAST_AGREED = 6
+SIMILARITY = 0.8
+# Places of lines fall into so many buckets, which bounds what is broadcast.
+PLACE_BUCKETS = 1 << 20
 
 
-def parsed_lines(docs: DataFrame, leading: int, min_tokens: int, doc_id: str, text: str) -> DataFrame:
-    """Every line with at least ``min_tokens`` tokens, as hashes: its ``leaf``, its own
-    ``form`` (all tokens, variable fields masked) and the ``stretches`` it falls into.
+def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every line of every document: ``doc_id``, ``line_no`` (from 0) and ``line``."""
+    return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
 
-    The stretches are eight runs of neighbouring tokens, of equal length, so that
-    a field that varies changes one of them.
-    """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\r"))
+
+def line_tokens(line: str) -> Column:
+    """The tokens of a line, variable fields masked."""
+    trimmed = F.btrim(line, F.lit(" \t\r"))
     # Few lines hold digits, and looking for one is cheaper than looking for fields.
     masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, VARIABLE_TOKEN, "<*>")).otherwise(trimmed)
-    tokens = lines.select("doc_id", "line_no", F.split(masked, r"\s+").alias("tokens")).where(F.size("tokens") >= min_tokens)
-    border = [F.floor(F.size("tokens") * F.lit(k) / F.lit(STRETCHES)).cast("int") for k in range(STRETCHES + 1)]
-    return tokens.select(
-        "doc_id", "line_no",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"),
-        F.xxhash64("tokens").alias("form"),
-        F.array(*[F.hash(F.slice("tokens", a + 1, b - a)) for a, b in zip(border, border[1:])]).alias("stretches"),
-    )
-
-
-def leaf_templates(forms: DataFrame, least_agreed: int) -> DataFrame:
-    """Match the different lines of each leaf with the leaf's template.
-
-    ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``stretches``.
-    A stretch of the template is constant if over half the lines agree on it, and
-    variable otherwise.  Returns the forms that agree with at least
-    ``least_agreed`` stretches, with the leaf as their ``template``.
+    return F.split(masked, r"\s+")
+
+
+def may_differ(similarity: float) -> Column:
+    """In how many positions a line may differ from its template."""
+    return F.floor(F.size("tokens") * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
+
+
+def shared_stretches(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
+    """Put lines that may share a template into groups: ``stretch``, ``form``.
+
+    The tokens after the leading ones are cut into one stretch more than there may
+    be differences, so two lines that are similar enough have a stretch in common.
+    """
+    rest = F.greatest(F.size("tokens") - leading, F.lit(0))
+    border = lambda k: (F.lit(leading + 1) + F.floor(rest * k / (F.col("most") + 1))).cast("int")
+    stretches = F.transform(F.sequence(F.lit(0), F.col("most")), lambda k: F.xxhash64("leaf", k, F.slice("tokens", border(k), border(k + 1) - border(k))))
+    return forms.withColumn("most", may_differ(similarity)).where("most > 0").select(F.explode(stretches).alias("stretch"), "form")
+
+
+def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
+    """Match different lines of the same leaf: ``form`` and its ``template``, another form.
+
+    ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``tokens``.  One line
+    of each group with a common stretch is the template of those that agree with it in
+    at least ``similarity`` of all positions.
     """
-    votes = forms.select("leaf", F.posexplode("stretches").alias("at", "stretch")).groupBy("leaf", "at", "stretch").agg(F.count("*").alias("n"))
-    sizes = forms.groupBy("leaf").agg(F.count("*").alias("lines"))
-    constant = votes.join(sizes, "leaf").where(F.col("n") * 2 > F.col("lines"))
-    template = constant.groupBy("leaf").agg(*[F.max(F.when(F.col("at") == k, F.col("stretch"))).alias(f"_{k}") for k in range(STRETCHES)])
-    agreed = sum(F.coalesce((F.get("stretches", F.lit(k)) == F.col(f"_{k}")).cast("int"), F.lit(0)) for k in range(STRETCHES))
-    return forms.join(template, "leaf").where(agreed >= least_agreed).select("form", F.col("leaf").alias("template"))
+    tokens = forms.select("form", "tokens")
+    theirs = forms.select(F.col("form").alias("template"), F.col("tokens").alias("constant"))
+    agreed = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a == b), lambda same: same))
+    groups = cut_lineage(shared_stretches(forms, leading, similarity))
+    heads = groups.groupBy("stretch").agg(F.min("form").alias("template"), F.count("*").alias("n")).where("n > 1")
+    tried = groups.join(heads.drop("n"), "stretch").where("form <> template")
+    pairs = tried.select("form", "template").distinct()
+    return pairs.join(tokens, "form").join(theirs, "template").where(agreed + may_differ(similarity) >= F.size("tokens")).select("form", "template")
 
 
-def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS, least_agreed: int = LEAST_AGREED, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to drop: ``doc_id`` and the array ``dropped`` of line numbers (from 0).
 
     A line is dropped if an earlier document (by id) holds a line of the same
     template.  Lines under ``min_tokens`` tokens are too short to tell.  Rows
     without an id neither drop lines nor cause it.
     """
-    lines = cut_lineage(parsed_lines(docs.where(F.col(doc_id).isNotNull()), leading, min_tokens, doc_id, text))
-    forms = cut_lineage(lines.groupBy("leaf", "form", "stretches").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
-    # Only leaves that hold different lines need their stretches compared.
+    split = split_lines(docs, doc_id, text)
+    tokens = split.select("doc_id", "line_no", line_tokens("line").alias("tokens")).where(F.size("tokens") >= min_tokens)
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
+    lines = cut_lineage(tokens.select("doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("form")))
+    place = F.xxhash64("doc_id", "line_no")
+    forms = cut_lineage(lines.groupBy("leaf", "form").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min(place).alias("place")))
+    # Only leaves that hold different lines need their tokens, read again from one place each.
     mixed = forms.groupBy("leaf").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).where("n > 1 and first <> last")
-    matched = leaf_templates(cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi").select("leaf", "form", "stretches")), least_agreed)
-    keyed = forms.select("form", "first", "last").join(matched, "form", "left").withColumn("template", F.coalesce("template", "form"))
-    spread = keyed.groupBy("template").agg(F.min("first").alias("kept_in"), F.max("last").alias("last")).where("kept_in <> last")
-    repeated = keyed.join(spread.select("template", "kept_in"), "template").select("form", "kept_in")
+    varied = cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi"))
+    bucket = lambda of: F.pmod(of, F.lit(PLACE_BUCKETS)).cast("int").alias("bucket")
+    near = split.withColumn("place", place).withColumn("bucket", bucket(F.col("place"))).join(F.broadcast(varied.select(bucket(F.col("place"))).distinct()), "bucket", "left_semi")
+    again = near.select("place", line_tokens("line").alias("tokens")).withColumn("form", F.xxhash64("tokens"))
+    whole = cut_lineage(again.join(varied.select("leaf", "form", "place"), ["form", "place"]).dropDuplicates(["form"]).select("leaf", "form", "tokens"))
+    matched = cut_lineage(line_templates(whole, leading, similarity))
+    members = matched.union(matched.select("template", "template").distinct()).join(varied.select("form", "first"), "form")
+    earliest = members.groupBy("template").agg(F.min("first").alias("kept_in"))
+    earlier = members.select("form", "template").join(earliest, "template").groupBy("form").agg(F.min("kept_in").alias("kept_in"))
+    repeated = forms.join(earlier, "form", "left").select("form", F.coalesce("kept_in", "first").alias("kept_in"), "last").where("last > kept_in").drop("last")
     return lines.select("doc_id", "line_no", "form").join(repeated, "form").where("doc_id > kept_in").groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
 
