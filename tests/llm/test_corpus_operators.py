@@ -81,6 +81,11 @@ def test_words_may_vary_all_over_a_long_line(spark):
     assert left_of(spark, " ".join(words), " ".join(other)) == [" ".join(words), ""]
 
 
+def test_short_lines_with_a_common_opening_are_different(spark):
+    texts = ["Thank you for coming", "Thank you for nothing", "Thank you for your help", "Thank you for the fish"]
+    assert left_of(spark, *texts, texts[0]) == [*texts, ""]
+
+
 def brute_targets(sizes, weights=(1, 2, 3), most=3.0):
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
