@@ -86,6 +86,13 @@ def test_short_lines_with_a_common_opening_are_different(spark):
     assert left_of(spark, *texts, texts[0]) == [*texts, ""]
 
 
+def test_unrelated_lines_do_not_hide_a_template(spark):
+    opening = "the river stands open for every"
+    unrelated = [f"{opening} {' '.join(f'{word}{chr(97 + k)}' for word in prose('en', 9, k).split())}" for k in range(12)]
+    varied = [f"{opening} child who reads there with {word} under morning light" for word in ("water", "houses", "bridges")]
+    assert left_of(spark, *unrelated, *varied) == [*unrelated, varied[0], "", ""]
+
+
 def brute_targets(sizes, weights=(1, 2, 3), most=3.0):
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}

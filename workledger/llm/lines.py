@@ -9,6 +9,8 @@ from the others.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,16 +61,23 @@ def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFra
 
     ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``tokens``.  One line
     of each group with a common stretch is the template of those that agree with it in
-    at least ``similarity`` of all positions.
+    at least ``similarity`` of all positions.  The others of the group then choose a
+    template among themselves, until none are left, so unrelated lines never stand
+    between a line and its template.
     """
     tokens = forms.select("form", "tokens")
     theirs = forms.select(F.col("form").alias("template"), F.col("tokens").alias("constant"))
     agreed = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a == b), lambda same: same))
-    groups = cut_lineage(shared_stretches(forms, leading, similarity))
-    heads = groups.groupBy("stretch").agg(F.min("form").alias("template"), F.count("*").alias("n")).where("n > 1")
-    tried = groups.join(heads.drop("n"), "stretch").where("form <> template")
-    pairs = tried.select("form", "template").distinct()
-    return pairs.join(tokens, "form").join(theirs, "template").where(agreed + may_differ(similarity) >= F.size("tokens")).select("form", "template")
+    groups = shared_stretches(forms, leading, similarity)
+    found = []
+    while True:
+        heads = groups.groupBy("stretch").agg(F.min("form").alias("template"), F.count("*").alias("n")).where("n > 1").drop("n")
+        tried = cut_lineage(groups.join(heads, "stretch").where("form <> template"))
+        if found and tried.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        pairs = tried.select("form", "template").distinct().join(tokens, "form").join(theirs, "template")
+        found.append(cut_lineage(pairs.where(agreed + may_differ(similarity) >= F.size("tokens")).select("form", "template")))
+        groups = tried.join(found[-1], ["form", "template"], "left_anti").select("stretch", "form")
 
 
 def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens: int = MIN_TOKENS, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
