@@ -1,5 +1,6 @@
 """Language shares, quality rules, quality, licences and token files on small invented rows."""
 
+import random
 import zlib
 from collections import Counter
 
@@ -66,6 +67,15 @@ def test_rules_keep_prose_and_reject_noise(spark):
     assert not kept[1000] and sum(kept.values()) == len(rows)
 
 
+def test_rules_tell_noise_from_prose_in_other_scripts(spark):
+    greek = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψωάέ")
+    rows = [(k, prose("en", 150, k).translate(greek), "el", "a", 0) for k in range(60)]
+    # Made up for the test: the letters of each word in another order.
+    noise = " ".join("".join(random.Random(k).sample(word, len(word))) + word[:1] for k, word in enumerate(rows[0][1].split()))
+    kept = {r.doc_id: r.kept for r in perplexity.quality_rules(spark.createDataFrame([*rows, (1000, noise, "el", "a", 0)], SCHEMA)).collect()}
+    assert not kept[1000] and sum(kept.values()) == len(rows)
+
+
 def test_rules_on_odd_and_no_rows(spark):
     found = perplexity.quality_rules(spark.createDataFrame(odd_rows(), SCHEMA)).collect()
     assert len(found) == len(odd_rows()) and all(r.base_failed and not r.kept for r in found if r.n_words < 10)
