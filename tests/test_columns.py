@@ -42,6 +42,11 @@ PROFILES = [
     ('{"experience": 5.50}', (None, None), "5.50"),
     ('{"experience":1e2,"skills":[]}', (None, []), "1e2"),
     ('{"old":{"experience":1.0},"experience":2.0}', (None, None), "2.0"),
+    ('{"past":{"experience":5.0},"experience":5.00}', (None, None), "5.00"),
+    ('{"a":[{"b":[1,{"experience":5.0}]}],"n":"say \\"x\\", \'experience\':5.000 }","experience" : 5.00,"experience":5.0}', (None, None), "5.00"),
+    ("{'n':'{[\"','experience':1.50}", (None, None), "1.50"),
+    ('{"experience":"5.0"}', (None, None), "5.0"),
+    ('{"n":"' + "x, " * 9000 + '","experience":7.10}', (None, None), "7.10"),
 ]
 
 

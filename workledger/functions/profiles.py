@@ -19,8 +19,19 @@ from pyspark.sql import functions as F
 
 from workledger.functions.lists import strip_space
 
-# Numbers that stand as the value of the key experience.
-EXPERIENCE_NUMBERS = r"""["']experience["']\s*:\s*(-?[0-9][0-9.eE+-]*)"""
+# A quoted JSON text, and the deepest nesting of lists and objects that is skipped.
+QUOTED = r"""(?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')"""
+NESTING = 16
+
+
+def number_under_key(key: str) -> str:
+    """Pattern of an object up to the first number under a top-level key, which is its group 1."""
+    nested = r"\[\]"
+    for _ in range(NESTING):
+        nested = rf"""[\[{{](?:[^\[\]{{}}"']|{QUOTED}|{nested})*+[\]}}]"""
+    named = rf"""["']{key}["']\s*+:\s*+"""
+    earlier = rf"""(?!{named}){QUOTED}\s*+:(?:[^\[\]{{}}"',]|{QUOTED}|{nested})*+,\s*+"""
+    return rf"""(?s)^\s*+\{{\s*+(?:{earlier})*+{named}(-?[0-9][0-9.eE+-]*+)"""
 
 
 def parse_profile(text: Column | str) -> Column:
@@ -45,8 +56,8 @@ def experience_by_path(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     value = F.get_json_object(c, "$.experience")
     # Decimals come back in a normal form (5.5 for 5.50), so they are looked up in the text.
-    same = F.filter(F.regexp_extract_all(c, F.lit(EXPERIENCE_NUMBERS)), lambda x: x.try_cast("double") == value.try_cast("double"))
-    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & value.rlike("[.E]"), F.coalesce(F.get(same, F.lit(0)), value)).otherwise(value)
+    written = F.nullif(F.regexp_extract(c, number_under_key("experience"), 1), F.lit(""))
+    return F.when(value.rlike(r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?$") & value.rlike("[.E]"), F.coalesce(written, value)).otherwise(value)
 
 
 def normalized_skills(skills: Column) -> Column:
