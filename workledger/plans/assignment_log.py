@@ -310,10 +310,14 @@ def department_effort(spark: SparkSession, base: str) -> DataFrame:
     return per_dept.join(depts, "dept_id", "left").select("dept_id", "dept_name", "total_hours", "projects")
 
 
+def active_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Ids of projects whose status is active, in any case and with outer spaces."""
+    return projects_once(spark, base).where(F.lower(strip_space(F.col("status"))) == "active").select("proj_id")
+
+
 def employee_weekly_load(spark: SparkSession, base: str) -> DataFrame:
     """Booked weekly hours of each employee across active projects."""
-    active = projects_once(spark, base).where(F.lower(strip_space(F.col("status"))) == "active").select("proj_id")
-    cur = current(spark, base).where(F.col("emp_id").isNotNull()).join(active, "proj_id", "left_semi")
+    cur = current(spark, base).where(F.col("emp_id").isNotNull()).join(active_projects(spark, base), "proj_id", "left_semi")
     return cur.groupBy("emp_id").agg(
         F.count_distinct("proj_id").alias("active_projects"), F.sum("hours_per_week").alias("weekly_hours")
     )
@@ -489,8 +493,7 @@ def employee_overbooking(spark: SparkSession, base: str, limit_hours: int = 40)
     Lists the active projects involved (sorted ids).  An employee's project
     list is bounded by their own assignments.
     """
-    active = projects_once(spark, base).where(F.lower(strip_space(F.col("status"))) == "active").select("proj_id")
-    cur = current(spark, base).where(F.col("emp_id").isNotNull()).join(active, "proj_id", "left_semi")
+    cur = current(spark, base).where(F.col("emp_id").isNotNull()).join(active_projects(spark, base), "proj_id", "left_semi")
     return cur.groupBy("emp_id").agg(
         F.sum("hours_per_week").alias("weekly_hours"), F.array_sort(F.collect_set("proj_id")).alias("proj_ids")
     ).where(F.col("weekly_hours") > limit_hours)
