@@ -10,7 +10,7 @@ import pytest
 from workledger.plans import assignment_log as al
 from workledger.plans import effort_reports as er
 from workledger.plans import employees as em
-from workledger.plans import org, warehouse
+from workledger.plans import org, staffing, warehouse
 
 CASES = [
     (er.project_effort_report, er.PROJECT_EFFORT_SQL),
@@ -49,6 +49,10 @@ CASES = [
     (er.load_check_counts_sql, er.LOAD_CHECK_COUNTS_SQL),
     (er.assignment_count_action, "SELECT COUNT(*) AS assignment_count FROM assignments"),
     (al.assignments_upsert_merge, al.UPSERT_MERGE_SQL),
+    (staffing.incremental_project_effort, staffing.INCREMENTAL_EFFORT_SQL),
+    (staffing.department_peak_staffing, staffing.PEAK_STAFFING_SQL),
+    (staffing.assignment_survival, staffing.SURVIVAL_SQL),
+    (staffing.career_paths, staffing.CAREER_PATHS_SQL),
     (warehouse.hr_star_schema, warehouse.STAR_SCHEMA_SQL),
     (org.manager_chain_depth, org.MANAGER_CHAIN_SQL),
     (org.org_rollup_hours, org.ORG_ROLLUP_SQL),

@@ -75,3 +75,19 @@ def version_history(log: DataFrame) -> DataFrame:
 def unique_projects(projects: DataFrame) -> DataFrame:
     """One row per ``proj_id``; repeated project rows are identical copies."""
     return projects.where(F.col("proj_id").isNotNull()).dropDuplicates(["proj_id"])
+
+
+def version_steps(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a batch of log rows changes: one row per new version, with the one it replaces.
+
+    ``before`` is the current state so far.  Returns ``loaded_at`` and the structs
+    ``old`` (NULL for a first version) and ``new``, each with the columns of the log.
+    Rows that the state already covers, or repeat each other, are no change.
+    """
+    columns = F.struct(*[F.col(c) for c in before.columns]).alias("new")
+    known = before.join(batch.select(KEY).distinct(), KEY, "left_semi").select(KEY, VERSION, columns, F.lit(True).alias("stored"))
+    arrived = distinct_versions(batch).select(KEY, VERSION, columns, F.lit(False).alias("stored"))
+    in_order = Window.partitionBy(KEY).orderBy(VERSION, F.desc("stored"))
+    newest_stored = F.max(F.when(F.col("stored"), F.col(VERSION))).over(Window.partitionBy(KEY))
+    steps = known.unionByName(arrived).withColumn("covered", newest_stored).where(F.col("stored") | F.col("covered").isNull() | (F.col(VERSION) > F.col("covered")))
+    return steps.withColumn("old", F.lag("new").over(in_order)).where(~F.col("stored")).select(VERSION, "old", "new")
