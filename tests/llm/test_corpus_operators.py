@@ -86,6 +86,17 @@ def test_short_lines_with_a_common_opening_are_different(spark):
     assert left_of(spark, *texts, texts[0]) == [*texts, ""]
 
 
+def test_lines_of_numbers_are_different(spark):
+    # Made-up table rows: fields alone, and fields around a single constant word.
+    numbers = ["2019 14 230", "1987 3 16", "7.5 8.1 99", "1 2 3 Bonn 5", "1 2 3 Kiel 5", "order 7 costs 12", "order 8 costs 15"]
+    assert left_of(spark, *numbers, numbers[0]) == [*numbers[:-1], "", ""]
+
+
+def test_short_lines_and_text_without_spaces_match_if_equal(spark):
+    texts = ["Subscribe now", "今天天气很好我们去公园散步", "昨天天气很好我们去公园散步", "2019-04-01T10:00", "ok"]
+    assert left_of(spark, *texts, *texts) == [*texts, "", "", "", "", "ok"]
+
+
 def test_unrelated_lines_do_not_hide_a_template(spark):
     opening = "the river stands open for every"
     unrelated = [f"{opening} {' '.join(f'{word}{chr(97 + k)}' for word in prose('en', 9, k).split())}" for k in range(12)]

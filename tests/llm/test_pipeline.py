@@ -1,6 +1,7 @@
 """The corpus pipeline over invented documents."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, odd_rows, prose
@@ -11,6 +12,8 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path, empty):
     clean = [(k, prose("en", 80, k), "en", "ab"[k % 2], 0) for k in range(100, 140)]
     copies = [(k, clean[0][1] + " again", "en", "a", 0) for k in range(200, 220)]
     docs = spark.createDataFrame([] if empty else clean + copies + odd_rows(), SCHEMA)
+    for name in ("_id", "_gone", "mix", "_plan", "dropped_lines", "a.b"):
+        docs = docs.withColumn(name, F.lit(1))
     columns, seen = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, "").write.parquet(str(tmp_path / name))

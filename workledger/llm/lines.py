@@ -4,7 +4,8 @@ Lines are parsed like log messages, by a tree of fixed depth: the number of
 tokens, then the leading tokens, with tokens that hold a digit standing as a
 variable field.  Lines of one leaf that agree in most positions share a template.
 A template found in several documents stays in the first of them and is dropped
-from the others.
+from the others.  A template needs constant words: lines of variable fields alone, and
+short lines, match only if they are the same.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.llm.columns import set_aside
 from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
 
@@ -21,6 +23,9 @@ from workledger.sources.tables import read_table
 VARIABLE_TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
+# Shorter lines tell nothing; languages without spaces have long lines of one token.
+MIN_CHARS = 8
+FIELD = "<*>"
 SIMILARITY = 0.8
 # Places of lines fall into so many buckets, which bounds what is broadcast.
 PLACE_BUCKETS = 1 << 20
@@ -31,17 +36,19 @@ def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
 
 
-def line_tokens(line: str) -> Column:
-    """The tokens of a line, variable fields masked."""
+def line_tokens(line: str, min_tokens: int) -> Column:
+    """The tokens of a line, variable fields masked; the line itself as the only token if
+    it has fewer than ``min_tokens`` or no constant ones."""
     trimmed = F.btrim(line, F.lit(" \t\r"))
     # Few lines hold digits, and looking for one is cheaper than looking for fields.
-    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, VARIABLE_TOKEN, "<*>")).otherwise(trimmed)
-    return F.split(masked, r"\s+")
+    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, VARIABLE_TOKEN, FIELD)).otherwise(trimmed)
+    tokens = F.split(masked, r"\s+")
+    return F.when((F.size(tokens) >= min_tokens) & F.exists(tokens, lambda token: token != FIELD), tokens).otherwise(F.array(trimmed))
 
 
-def may_differ(similarity: float) -> Column:
-    """In how many positions a line may differ from its template."""
-    return F.floor(F.size("tokens") * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
+def may_differ(similarity: float, of: Column) -> Column:
+    """In how many of so many positions a line may differ from its template."""
+    return F.floor(of * F.lit(1 - similarity) + F.lit(1e-9)).cast("int")
 
 
 def shared_stretches(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
@@ -53,7 +60,7 @@ def shared_stretches(forms: DataFrame, leading: int, similarity: float) -> DataF
     rest = F.greatest(F.size("tokens") - leading, F.lit(0))
     border = lambda k: (F.lit(leading + 1) + F.floor(rest * k / (F.col("most") + 1))).cast("int")
     stretches = F.transform(F.sequence(F.lit(0), F.col("most")), lambda k: F.xxhash64("leaf", k, F.slice("tokens", border(k), border(k + 1) - border(k))))
-    return forms.withColumn("most", may_differ(similarity)).where("most > 0").select(F.explode(stretches).alias("stretch"), "form")
+    return forms.withColumn("most", may_differ(similarity, F.size("tokens"))).where("most > 0").select(F.explode(stretches).alias("stretch"), "form")
 
 
 def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
@@ -61,13 +68,15 @@ def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFra
 
     ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``tokens``.  One line
     of each group with a common stretch is the template of those that agree with it in
-    at least ``similarity`` of all positions.  The others of the group then choose a
+    at least ``similarity`` of its constant positions.  The others of the group then choose a
     template among themselves, until none are left, so unrelated lines never stand
     between a line and its template.
     """
     tokens = forms.select("form", "tokens")
     theirs = forms.select(F.col("form").alias("template"), F.col("tokens").alias("constant"))
-    agreed = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a == b), lambda same: same))
+    differing = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a != b), lambda differs: differs))
+    # A variable field that both have is no sign of a common template.
+    fixed = F.least(*[F.size(F.filter(side, lambda token: token != FIELD)) for side in ("tokens", "constant")])
     groups = shared_stretches(forms, leading, similarity)
     found = []
     while True:
@@ -76,7 +85,7 @@ def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFra
         if found and tried.isEmpty():
             return reduce(DataFrame.union, found).distinct()
         pairs = tried.select("form", "template").distinct().join(tokens, "form").join(theirs, "template")
-        found.append(cut_lineage(pairs.where(agreed + may_differ(similarity) >= F.size("tokens")).select("form", "template")))
+        found.append(cut_lineage(pairs.where(differing <= may_differ(similarity, fixed)).select("form", "template")))
         groups = tried.join(found[-1], ["form", "template"], "left_anti").select("stretch", "form")
 
 
@@ -84,11 +93,12 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     """Lines to drop: ``doc_id`` and the array ``dropped`` of line numbers (from 0).
 
     A line is dropped if an earlier document (by id) holds a line of the same
-    template.  Lines under ``min_tokens`` tokens are too short to tell.  Rows
-    without an id neither drop lines nor cause it.
+    template.  Lines under ``min_tokens`` tokens must be the same, and those that also
+    have fewer than ``MIN_CHARS`` characters are too short to tell.  Rows without an id
+    neither drop lines nor cause it.
     """
     split = split_lines(docs, doc_id, text)
-    tokens = split.select("doc_id", "line_no", line_tokens("line").alias("tokens")).where(F.size("tokens") >= min_tokens)
+    tokens = split.select("doc_id", "line_no", line_tokens("line", min_tokens).alias("tokens")).where((F.size("tokens") > 1) | (F.length(F.get("tokens", F.lit(0))) >= MIN_CHARS))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
     lines = cut_lineage(tokens.select("doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("form")))
     place = F.xxhash64("doc_id", "line_no")
@@ -98,7 +108,7 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     varied = cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi"))
     bucket = lambda of: F.pmod(of, F.lit(PLACE_BUCKETS)).cast("int").alias("bucket")
     near = split.withColumn("place", place).withColumn("bucket", bucket(F.col("place"))).join(F.broadcast(varied.select(bucket(F.col("place"))).distinct()), "bucket", "left_semi")
-    again = near.select("place", line_tokens("line").alias("tokens")).withColumn("form", F.xxhash64("tokens"))
+    again = near.select("place", line_tokens("line", min_tokens).alias("tokens")).withColumn("form", F.xxhash64("tokens"))
     whole = cut_lineage(again.join(varied.select("leaf", "form", "place"), ["form", "place"]).dropDuplicates(["form"]).select("leaf", "form", "tokens"))
     matched = cut_lineage(line_templates(whole, leading, similarity))
     members = matched.union(matched.select("template", "template").distinct()).join(varied.select("form", "first"), "form")
@@ -113,15 +123,17 @@ def drop_recurring_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     of their numbers (null where a document keeps all its lines).
 
     Every row stays; a document made of repeated lines alone is left with an
-    empty text, and a null text stays null.
+    empty text, and a null text stays null.  Other columns may have any name; an
+    earlier ``dropped_lines`` is replaced.
     """
+    docs, named = set_aside(docs.drop("dropped_lines"), doc_id, text)
     gone = recurring_lines(docs, doc_id=doc_id, text=text, **rules).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
     lines = F.split(F.col(text), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
     shorter = F.array_join(F.transform(kept, lambda at: F.get(lines, at)), "\n")
     joined = docs.join(gone, F.col(doc_id) == F.col("_id"), "left")
     rest = F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(shorter)
-    return joined.select(*[rest.alias(c) if c == text else F.col(c) for c in docs.columns], F.col("_dropped").alias("dropped_lines"))
+    return named(joined.select(*[rest.alias(c) if c == text else F.col(c) for c in docs.columns], "_dropped"), "dropped_lines")
 
 
 def documents_without_recurring_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from workledger.llm.columns import set_aside
 from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
 
@@ -87,10 +88,15 @@ def mix_copies(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: st
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus itself: every row of ``docs`` as often as the mix takes it."""
+    """The mixed corpus itself: every row of ``docs`` as often as the mix takes it.
+
+    A null source is a source of its own, and a text without words is never repeated
+    for its size.  Other columns may have any name.
+    """
+    docs, named = set_aside(docs, "doc_id", "source", "text")
     mixed = mix_copies(docs, word_count(F.col("text")))
     repeated = mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies"))))
-    return repeated.select(*docs.columns)
+    return named(repeated.select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.llm.columns import set_aside
 from workledger.llm.components import spanning_edges
 from workledger.operators.components import connected_components
 from workledger.session import cut_lineage
@@ -162,12 +163,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
     Repeated rows of one id count as one document.  Rows without an id are kept.
+    Other columns may have any name.
     """
+    docs, named = set_aside(docs, "doc_id", "text")
     found = near_duplicates(docs, shingle_words, max_bits)
     gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
     kept = docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
     identified = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return identified.unionByName(kept.where("doc_id is null"))
+    return named(identified.unionByName(kept.where("doc_id is null")))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
