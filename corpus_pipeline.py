@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workledger.llm import language, lines, mixing, packing, simhash
+from workledger.llm.columns import set_aside
 from workledger.session import new_work_path
 from workledger.sources.tables import read_table
 
@@ -23,8 +24,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out of a document that an earlier one holds; ``n_chars`` follows the text."""
-    shorter = lines.drop_recurring_lines(docs).select(*docs.columns)
-    return shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else shorter
+    plain, named = set_aside(docs, "doc_id", "text", "n_chars")
+    shorter = lines.drop_recurring_lines(plain).drop("dropped_lines")
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return named(shorter)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
