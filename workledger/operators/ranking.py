@@ -41,3 +41,21 @@ def dense_rank_desc(df: DataFrame, value: str, out: str, partitions: int | None
         value, (F.col("_offset") + F.col("_local")).cast("int").alias(out)
     )
     return df.join(ranks, value, "left").select(*df.columns, out)
+
+
+def number_rows(df: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Add ``out``: each row's place, from 0, when the whole table is sorted by ``order``.
+
+    Every partition holds a range of the order and numbers its own rows; the sizes of
+    the partitions before it give the rest.  Equal rows get different places.
+    """
+    local = cut_lineage(
+        df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+        .sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    )
+    # The upper bits of the id are the partition's number, the lower 33 the row's within it.
+    part = F.shiftright("_id", 33)
+    sizes = local.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    place = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return local.join(F.broadcast(before), part == F.col("_part")).select(*df.columns, place.alias(out))

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from workledger.functions.lists import strip_space
 from workledger.operators import effort, versions
+from workledger.operators.clustered_layout import write_clustered
 from workledger.operators.table_versions import VersionedTable
 from workledger.session import cut_lineage, new_work_path
 from workledger.sources import sinks
@@ -284,6 +285,16 @@ def assignments_monthly_layout(spark: SparkSession, base: str, target: str | Non
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def assignments_clustered_layout(spark: SparkSession, base: str, target: str | None = None, files: int = 64) -> DataFrame:
+    """Store the log so that a search by employee or by project opens about one file in eight.
+
+    Returns the index, a row for each file with its range of both ids;
+    ``workledger.operators.clustered_layout.search`` reads through it.
+    """
+    index = write_clustered(log_of(spark, base), target or new_work_path(spark, "assignments_clustered"), "proj_id", "emp_id", files)
+    return index.select("path", "rows", "min_emp_id", "max_emp_id", "min_proj_id", "max_proj_id")
+
+
 def current_effort(cur: DataFrame, projects: DataFrame) -> DataFrame:
     """Per project of the current state: name, total hours, joined rows."""
     per_project = cur.where(F.col("proj_id").isNotNull()).groupBy("proj_id").agg(
