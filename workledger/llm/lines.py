@@ -66,7 +66,7 @@ def shared_stretches(forms: DataFrame, leading: int, similarity: float) -> DataF
 def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
     """Match different lines of the same leaf: ``form`` and its ``template``, another form.
 
-    ``forms`` has a row for each distinct line: ``leaf``, ``form``, ``tokens``.  One line
+    ``forms`` has a row for each distinct line: ``leaf``, ``form`` and the hashes of its ``tokens``.  One line
     of each group with a common stretch is the template of those that agree with it in
     at least ``similarity`` of its constant positions.  The others of the group then choose a
     template among themselves, until none are left, so unrelated lines never stand
@@ -76,7 +76,7 @@ def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFra
     theirs = forms.select(F.col("form").alias("template"), F.col("tokens").alias("constant"))
     differing = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a != b), lambda differs: differs))
     # A variable field that both have is no sign of a common template.
-    fixed = F.least(*[F.size(F.filter(side, lambda token: token != FIELD)) for side in ("tokens", "constant")])
+    fixed = F.least(*[F.size(F.filter(side, lambda token: token != F.hash(F.lit(FIELD)))) for side in ("tokens", "constant")])
     groups = shared_stretches(forms, leading, similarity)
     found = []
     while True:
@@ -108,7 +108,7 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     varied = cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi"))
     bucket = lambda of: F.pmod(of, F.lit(PLACE_BUCKETS)).cast("int").alias("bucket")
     near = split.withColumn("place", place).withColumn("bucket", bucket(F.col("place"))).join(F.broadcast(varied.select(bucket(F.col("place"))).distinct()), "bucket", "left_semi")
-    again = near.select("place", line_tokens("line", min_tokens).alias("tokens")).withColumn("form", F.xxhash64("tokens"))
+    again = near.select("place", line_tokens("line", min_tokens).alias("tokens")).select("place", F.xxhash64("tokens").alias("form"), F.transform("tokens", F.hash).alias("tokens"))
     whole = cut_lineage(again.join(varied.select("leaf", "form", "place"), ["form", "place"]).dropDuplicates(["form"]).select("leaf", "form", "tokens"))
     matched = cut_lineage(line_templates(whole, leading, similarity))
     members = matched.union(matched.select("template", "template").distinct()).join(varied.select("form", "first"), "form")
