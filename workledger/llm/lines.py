@@ -108,7 +108,7 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     varied = cut_lineage(forms.join(mixed.select("leaf"), "leaf", "left_semi"))
     bucket = lambda of: F.pmod(of, F.lit(PLACE_BUCKETS)).cast("int").alias("bucket")
     near = split.withColumn("place", place).withColumn("bucket", bucket(F.col("place"))).join(F.broadcast(varied.select(bucket(F.col("place"))).distinct()), "bucket", "left_semi")
-    again = near.select("place", line_tokens("line", min_tokens).alias("tokens")).select("place", F.xxhash64("tokens").alias("form"), F.transform("tokens", F.hash).alias("tokens"))
+    again = near.select("place", line_tokens("line", min_tokens).alias("tokens")).select("place", F.xxhash64("tokens").alias("form"), F.transform("tokens", lambda token: F.hash(token)).alias("tokens"))
     whole = cut_lineage(again.join(varied.select("leaf", "form", "place"), ["form", "place"]).dropDuplicates(["form"]).select("leaf", "form", "tokens"))
     matched = cut_lineage(line_templates(whole, leading, similarity))
     members = matched.union(matched.select("template", "template").distinct()).join(varied.select("form", "first"), "form")
