@@ -36,14 +36,23 @@ def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line_no", "line"))
 
 
+def trimmed(line: str) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
+def has_tokens(line: str, least: int) -> Column:
+    return trimmed(line).rlike(rf"^\S+(?:\s+\S+){{{least - 1}}}")
+
+
 def line_tokens(line: str, min_tokens: int) -> Column:
     """The tokens of a line, variable fields masked; the line itself as the only token if
     it has fewer than ``min_tokens`` or no constant ones."""
-    trimmed = F.btrim(line, F.lit(" \t\r"))
     # Few lines hold digits, and looking for one is cheaper than looking for fields.
-    masked = F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, VARIABLE_TOKEN, FIELD)).otherwise(trimmed)
-    tokens = F.split(masked, r"\s+")
-    return F.when((F.size(tokens) >= min_tokens) & F.exists(tokens, lambda token: token != FIELD), tokens).otherwise(F.array(trimmed))
+    masked = F.regexp_replace(trimmed(line), VARIABLE_TOKEN, FIELD)
+    constant = masked.rlike(r"(?<!\S)(?!<\*>(?!\S))\S")
+    whole = F.array(trimmed(line))
+    fields = F.when(trimmed(line).rlike("[0-9]"), F.when(constant, F.split(masked, r"\s+")).otherwise(whole)).otherwise(F.split(trimmed(line), r"\s+"))
+    return F.when(has_tokens(line, min_tokens), fields).otherwise(whole)
 
 
 def may_differ(similarity: float, of: Column) -> Column:
@@ -98,7 +107,8 @@ def recurring_lines(docs: DataFrame, leading: int = LEADING_TOKENS, min_tokens:
     neither drop lines nor cause it.
     """
     split = split_lines(docs, doc_id, text)
-    tokens = split.select("doc_id", "line_no", line_tokens("line", min_tokens).alias("tokens")).where((F.size("tokens") > 1) | (F.length(F.get("tokens", F.lit(0))) >= MIN_CHARS))
+    telling = split.where((F.length(trimmed("line")) >= MIN_CHARS) | has_tokens("line", min_tokens))
+    tokens = telling.select("doc_id", "line_no", line_tokens("line", min_tokens).alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
     lines = cut_lineage(tokens.select("doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("form")))
     place = F.xxhash64("doc_id", "line_no")
