@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.operators.communities import communities
 from workledger.plans.skills import project_key_people, project_staff
 from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
@@ -59,3 +60,26 @@ def key_connectors(spark: SparkSession, base: str) -> DataFrame:
     return employees.join(scores.select("emp_id", "key_projects", "score"), "emp_id", "left").select(
         "emp_id", F.coalesce("key_projects", F.lit(0)).cast("long").alias("key_projects"), F.coalesce("score", F.lit(common)).alias("score")
     )
+
+
+def working_communities(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of employees who mostly work on the same projects.
+
+    ``community_id`` is the smallest employee of the community and ``members`` its size.
+    ``projects`` counts the employee's current projects and ``inside`` those that belong
+    to the community.  ``modularity`` is one value for the whole company: near 0 if people
+    work together as by chance, near 1 if the communities hardly touch.  An employee who
+    has no project, or fits nowhere better than chance, is a community of one.
+    """
+    employees = read_table(spark, base, "employees").select("emp_id").dropna().distinct()
+    staff = cut_lineage(project_staff(spark, base).join(employees, "emp_id", "left_semi"))
+    people, projects, modularity = communities(staff.select(F.col("emp_id").alias("member"), F.col("proj_id").alias("group")))
+    groups = people.groupBy("label").agg(F.min("id").alias("community_id"), F.count(F.lit(1)).alias("members"))
+    placed = people.join(groups, "label").select(F.col("id").alias("emp_id"), "label", "community_id", "members")
+    booked = staff.join(projects.select(F.col("id").alias("proj_id"), F.col("label").alias("of")), "proj_id", "left").join(placed, "emp_id", "left")
+    counts = booked.groupBy("emp_id").agg(F.count(F.lit(1)).alias("projects"), F.count(F.when(F.col("of") == F.col("label"), 1)).alias("inside"))
+    return employees.join(placed, "emp_id", "left").join(counts, "emp_id", "left").select(
+        "emp_id", F.coalesce("community_id", "emp_id").alias("community_id"), F.coalesce("members", F.lit(1)).cast("long").alias("members"),
+        F.coalesce("projects", F.lit(0)).cast("long").alias("projects"), F.coalesce("inside", F.lit(0)).cast("long").alias("inside"),
+        F.lit(modularity).alias("modularity"),
+    )
