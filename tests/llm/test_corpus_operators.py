@@ -179,3 +179,18 @@ def test_search_matches_brute_force(spark, monkeypatch):
     assert nearest.highest_products(table.limit(0), table.limit(0), 7).count() == 0
     few = nearest.highest_products(table.where("vec_id < 3"), table.where("vec_id = 0"), 7)
     assert few.count() == 2
+
+
+def test_large_components_keep_exact_scores(spark):
+    pick = np.random.default_rng(6)
+    vectors = [[int(x) for x in v] for v in pick.integers(-2000, 2000, (60, 5))]
+    vectors[7][2], vectors[20][2] = 102_400_000_001, -(1 << 52) - 2
+    vectors[33] = [1 << 60, 1 << 61, 0, 0, 0]
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = nearest.highest_products(table, table, 4).collect()
+    score = lambda q, k: max(min(sum(a * b for a, b in zip(vectors[q], vectors[k])), (1 << 63) - 1), -(1 << 63))
+    expected = []
+    for q in range(60):
+        expected += [(q, rank, k, -s) for rank, (s, k) in enumerate(sorted((-score(q, k), k) for k in range(60) if k != q)[:4], 1)]
+    assert sorted(map(tuple, found)) == expected
