@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import SCHEMA, odd_rows, prose
+from workledger.llm.tokens import PieceEncoder, tokenizer_path
 
 
 @pytest.mark.parametrize("empty", [False, True])
@@ -27,3 +28,19 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path, empty):
         assert sum(bool(kept.get(k)) for k, *_ in copies) <= 1 and list(kept.values()).count("") <= 1
         assert not {1, 2, 3, 4} & {r.doc_id for r in seen["language"].collect()}
         assert seen["packing"].count() >= seen["source mix"].count() > 0
+
+
+def test_texts_can_be_rebuilt_from_the_batches(spark, tmp_path):
+    clean = {k: prose("en", 80 + 50 * (k % 60), k) for k in range(100, 160)}
+    docs = spark.createDataFrame([(k, text, "en", "ab"[k % 2], 0) for k, text in clean.items()] + odd_rows(), SCHEMA)
+    docs.withColumns({name: F.lit(1) for name in ("_id", "mix", "a.b")}).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces, slots = {}, set()
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        assert len(r.token_ids) == r.length and (r.length == 0 or r.length <= r.padded_length)
+        assert r.length == 0 or (r.padded_length, r.batch, r.slot) not in slots
+        slots.add((r.padded_length, r.batch, r.slot))
+        assert pieces.setdefault(r.doc_id, {}).setdefault(r.start, r.token_ids) == r.token_ids
+    tokenizer = PieceEncoder(tokenizer_path()).tokenizer
+    rebuilt = {k: tokenizer.decode(sum((parts[at] for at in sorted(parts)), []), skip_special_tokens=False) for k, parts in pieces.items()}
+    # The mix may leave documents out, but those it takes are whole.
+    assert len(clean.keys() & rebuilt.keys()) > 30 and all(rebuilt[k] == clean[k] for k in clean.keys() & rebuilt.keys())

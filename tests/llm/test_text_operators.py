@@ -95,6 +95,23 @@ def test_quality_learned_from_document_labels(spark):
     assert quality.learn_quality(rows.where("quality = 1")) is None
 
 
+def test_quality_learned_from_words_alone(spark):
+    # Made up for the test: both kinds have the same letters in the same words' order, but other words.
+    turned = lambda text: " ".join(word[::-1] for word in text.split())
+    rows = [(k, prose("en", 150, k) if k % 2 else turned(prose("en", 150, k)), k % 2) for k in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.learn_quality(docs.where("doc_id % 3 > 0"))
+    scored = docs.where("doc_id % 3 = 0").select("quality", quality.quality_score(model, F.col("text")).alias("score")).collect()
+    assert np.mean([(r.score >= 0.7) == r.quality for r in scored]) > 0.95
+
+
+def test_words_are_hashed_within_their_text():
+    places = lambda text, starts=(0,): [x.tolist() for x in quality.hashed_words(text, np.array(starts))]
+    begins, hashed = places("The cat, the CAT 4 été")
+    assert begins == [0, 4, 9, 13, 19] and hashed[:2] == hashed[2:4]
+    assert places("thecat", (0, 3))[1] == hashed[:2] and places("") == places("4 !") == [[], []]
+
+
 def test_licence_phrases_and_notices(spark):
     texts = {
         1: "Released UNDER the MIT-License. and again under the mit license", 2: "Licensed under the Apache License, Version 2.0.",
@@ -110,6 +127,21 @@ def test_licence_phrases_and_notices(spark):
     assert found[4].labels == found[7].labels == "" and found[4].score == 0
 
 
+def test_licences_with_shared_sentences_are_told_apart(spark):
+    compliance = 'You may not use this file except in compliance with the License. You may obtain a copy of the License at'
+    texts = [
+        ("cddl", f'The contents of this file are subject to the terms of the Common Development and Distribution License (the "License"). {compliance}'),
+        ("ecl-2", f'Licensed under the Educational Community License, Version 2.0 (the "License"); {compliance}'),
+        ("apache-2", f'Licensed under the Apache License, Version 2.0 (the "License"); {compliance}'), ("", compliance),
+        *((label, f"{prose('en', 30, k)}. {notice}; {prose('en', 30, k + 99)}") for k, (label, notice, _) in enumerate(licences.NOTICES)),
+    ]
+    docs = spark.createDataFrame([(k, label, text) for k, (label, text) in enumerate(texts)], "doc_id long, expected string, text string")
+    # Weights from these notices, and equal ones as in a corpus without any.
+    for index in (licences.licence_index(docs), licences.licence_index(docs.limit(0))):
+        found = docs.select("expected", licences.licence_labels(index, F.col("text")).alias("f")).select("expected", "f.labels").collect()
+        assert [r.labels for r in found] == [r.expected for r in found]
+
+
 ODD_TEXTS = ["", " ", "  a", "a  b", "a\n b", "a \nb", "a\n \n b  \n", "x<|endoftext|> y", "é　 z\x1c q", "don't  'll", "日本 語", "a   b    c\n\n\n d"]
 
 

@@ -25,20 +25,35 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Licence notices: label, text, and the key phrases that must be there.
+# Licence notices: label, text, and the key phrases that must be there.  Licences borrow
+# each other's sentences, so a key phrase names the licence wherever the notice does.
 NOTICES = (
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("free of charge", "associated documentation files")),
-    ("mit", "released under the mit license", ("mit license",)),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3 of the license", ("gnu affero general public license", "version 3")),
     ("apache-2", "licensed under the apache license version 2 0", ("apache license",)),
-    ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at", ("except in compliance with the license",)),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at", ("apache license",)),
+    ("apache-2", "you may obtain a copy of the license at http www apache org licenses license 2 0", ("www apache org licenses",)),
+    ("boost-1", "distributed under the boost software license version 1 0", ("boost software license",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("source and binary forms", "following conditions are met")),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", ("gnu general public license", "version 3")),
-    ("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license or any later version", ("gnu general public license", "version 3")),
-    ("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license or any later version", ("gnu general public license", "version 2")),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
+    ("cc0", "has waived all copyright and related or neighboring rights to", ("waived all copyright and related or neighboring rights",)),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license", ("common development and distribution license",)),
+    ("ecl-2", "licensed under the educational community license version 2 0", ("educational community license",)),
+    ("epl-2", "made available under the terms of the eclipse public license 2 0", ("eclipse public license",)),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license", ("gnu general public license", "version 2")),
+    ("gpl-2", "gnu general public license version 2 as published by the free software foundation", ("gnu general public license version 2",)),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", ("gnu general public license", "version 3")),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license", ("gnu general public license", "version 3")),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee is hereby granted",)),
+    ("lgpl-2", "gnu lesser general public license as published by the free software foundation either version 2 1 of the license", ("gnu lesser general public license", "version 2 1")),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3 of the license", ("gnu lesser general public license", "version 3")),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("free of charge", "associated documentation files")),
+    ("mit", "released under the mit license", ("mit license",)),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", ("in no event will the authors be held liable",)),
 )
 ANCHORS = 4
 LEAST_SCORE = 0.7

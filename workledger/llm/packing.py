@@ -9,14 +9,14 @@ budget allows at its padded length.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from workledger.llm.letters import chunks_of
 from workledger.llm.tokens import piece_encoder, tokenizer_path
-from workledger.session import cut_lineage
+from workledger.session import cut_lineage, new_work_path
 from workledger.sources.tables import read_table
 
 MAX_LENGTH = 2048
@@ -25,15 +25,30 @@ BATCH_TOKENS = 65_536
 ROWS_PER_SLICE = 100_000
 
 
-def token_count(text: Column, tokenizer: str) -> Column:
-    """Number of tokens of a text; 0 for null."""
+def token_pieces(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH) -> DataFrame:
+    """Encode each document's whole text and cut it into pieces of ``max_length`` tokens and a rest.
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        encoder = piece_encoder(tokenizer)
-        return pd.Series(np.concatenate([encoder.count(run) for run in chunks_of(texts)] or [np.zeros(0, np.int64)]))
+    Returns ``doc_id``, ``start`` (the piece's first token in the document), ``length``
+    and ``token_ids``.  A text that is null or empty has one piece without tokens.
+    """
 
-    return count(text)
+    def encode(batches):
+        encoder = piece_encoder(tokenizer)
+        for batch in batches:
+            at, doc_ids = 0, batch.column("doc_id")
+            for texts in chunks_of(batch.column("text").to_pylist()):
+                ids, sizes = encoder.encode(texts)
+                pieces = np.maximum(-(-sizes // max_length), 1)
+                doc = np.repeat(np.arange(len(texts)), pieces)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * max_length
+                length = np.minimum(sizes[doc] - start, max_length)
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                columns = [doc_ids.take(pa.array(at + doc)), pa.array(start), pa.array(length.astype(np.int32)), pa.ListArray.from_arrays(ends, ids.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "token_ids"])
+                at += len(texts)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, start long, length int, token_ids array<int>")
 
 
 def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
@@ -63,45 +78,62 @@ def best_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def pack(sequences: DataFrame, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """Lay out documents in batches.
+def lay_out(pieces: DataFrame, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Give each piece its place in a batch.
 
-    ``sequences`` has ``doc_id`` and ``n_tokens``.  Documents over ``max_length``
-    tokens are cut into pieces of that length and a rest.  Returns a row for each
-    piece: ``doc_id``, ``start`` (its first token in the document), ``length``,
-    ``padded_length``, ``batch`` (number within the padded length) and ``slot``
-    (place in the batch).  Documents without tokens have nothing to pack and get
-    one row with length 0 and no batch.  Repeated rows are packed as often as
-    they occur.
+    ``pieces`` is a stored table with ``doc_id``, ``start``, ``length`` and any other
+    columns.  Adds ``padded_length``, ``batch`` (number within the padded length) and
+    ``slot`` (place in the batch), all null for a piece without tokens.  Repeated rows
+    are packed as often as they occur.
     """
-    pieces = sequences.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0), F.greatest((F.col("n_tokens") - 1), F.lit(0)), F.lit(max_length))).alias("start"))
-    pieces = cut_lineage(pieces.select("doc_id", F.col("start").cast("long").alias("start"), F.least(F.col("n_tokens") - F.col("start"), F.lit(max_length)).cast("int").alias("length")))
-    histogram = np.zeros(max_length + 1, np.int64)
-    for length, n in pieces.where("length > 0").groupBy("length").count().collect():
-        histogram[length] = n
+    lengths = {length: n for length, n in pieces.where("length > 0").groupBy("length").count().collect()}
+    histogram = np.zeros(max(lengths, default=0) + 1, np.int64)
+    histogram[list(lengths)] = list(lengths.values())
     bounds = best_bounds(histogram, buckets)
-    full = pieces.where("length > 0")
-    empty = pieces.where("length <= 0 or length is null").select("doc_id", "start", F.lit(0).alias("length"), *[F.lit(None).cast(t).alias(c) for c, t in (("padded_length", "int"), ("batch", "long"), ("slot", "int"))])
+    empty = pieces.where("length <= 0 or length is null").withColumns({"length": F.lit(0), "padded_length": F.lit(None).cast("int"), "batch": F.lit(None).cast("long"), "slot": F.lit(None).cast("int")})
     if not bounds:
         return empty
     padded = F.element_at(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("length")), 1)
     # Rows are numbered in slices of each bucket, and a slice's first number is the
     # size of the slices before it, so no task numbers a whole bucket.
     slices = int(histogram.sum()) // ROWS_PER_SLICE + 1
-    shuffled = full.withColumn("_order", F.xxhash64("doc_id", "start")).withColumn("padded_length", padded).withColumn("_slice", F.pmod("_order", F.lit(slices)).cast("int"))
+    dealt = lambda table: table.where("length > 0").withColumn("_order", F.xxhash64("doc_id", "start")).withColumn("padded_length", padded).withColumn(
+        "_slice", F.pmod("_order", F.lit(slices)).cast("int")
+    )
     before = Window.partitionBy("padded_length").orderBy("_slice")
-    offsets = shuffled.groupBy("padded_length", "_slice").agg(F.count("*").alias("_n")).withColumn("_before", F.sum("_n").over(before) - F.col("_n"))
+    counted = dealt(pieces.select("doc_id", "start", "length")).groupBy("padded_length", "_slice").agg(F.count("*").alias("_n"))
+    offsets = counted.withColumn("_before", F.sum("_n").over(before) - F.col("_n")).drop("_n")
     within = Window.partitionBy("padded_length", "_slice").orderBy("_order", "doc_id", "start")
-    numbered = shuffled.withColumn("_row", F.row_number().over(within) - 1).join(offsets, ["padded_length", "_slice"])
+    numbered = dealt(pieces).withColumn("_row", F.row_number().over(within) - 1).join(offsets, ["padded_length", "_slice"])
     row, room = F.col("_before") + F.col("_row"), F.floor(F.greatest(F.lit(batch_tokens) / F.col("padded_length"), F.lit(1.0)))
-    return numbered.select("doc_id", "start", "length", "padded_length", F.floor(row / room).alias("batch"), (row % room).cast("int").alias("slot")).unionByName(empty)
+    placed = numbered.withColumn("batch", F.floor(row / room)).withColumn("slot", (row % room).cast("int"))
+    return placed.select(*empty.columns).unionByName(empty)
+
 
+def pack(sequences: DataFrame, max_length: int = MAX_LENGTH, **layout) -> DataFrame:
+    """Lay out documents of which only the sizes are known (``doc_id``, ``n_tokens``).
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, **layout) -> DataFrame:
-    """Count the tokens of each document's whole text and lay them out in batches."""
-    return pack(docs.select("doc_id", token_count(F.col("text"), tokenizer_path(tokenizer)).alias("n_tokens")), **layout)
+    Documents over ``max_length`` tokens are cut into pieces of that length and a
+    rest.  Returns ``doc_id``, ``start``, ``length`` and the columns of :func:`lay_out`.
+    """
+    pieces = sequences.select("doc_id", "n_tokens", F.explode(F.sequence(F.lit(0), F.greatest((F.col("n_tokens") - 1), F.lit(0)), F.lit(max_length))).alias("start"))
+    length = F.least(F.col("n_tokens") - F.col("start"), F.lit(max_length)).cast("int")
+    return lay_out(cut_lineage(pieces.select("doc_id", F.col("start").cast("long").alias("start"), length.alias("length"))), **layout)
+
+
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, max_length: int = MAX_LENGTH, **layout) -> DataFrame:
+    """Lay all documents (``doc_id``, ``text``) out in batches, with their token ids.
+
+    Returns a row for each piece of a document: ``doc_id``, ``start``, ``length``,
+    ``token_ids`` and the columns of :func:`lay_out`.  A document without tokens has
+    one row with length 0 and no batch; further columns of ``docs`` are ignored.  The
+    encoded pieces are stored once, so texts are neither encoded nor moved again.
+    """
+    path = new_work_path(docs.sparkSession, "pieces")
+    token_pieces(docs, tokenizer_path(tokenizer), max_length).write.parquet(path)
+    return lay_out(docs.sparkSession.read.parquet(path), **layout)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The batch layout of all documents."""
+    """All documents in training batches."""
     return pack_documents(read_table(spark, base, "documents"))

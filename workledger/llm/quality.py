@@ -1,8 +1,8 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages with one label (multiple-instance learning).
-Every passage is encoded by how its kinds of characters follow each other and by
-how much it repeats itself.  A gated attention layer, learned from the document
+Every passage is encoded by how its kinds of characters follow each other, by how
+much it repeats itself and by its words, hashed into a fixed number of places.  A gated attention layer, learned from the document
 labels alone, weighs the passages, and a logistic layer scores the weighted sum.
 """
 
@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.llm.letters import DIGIT, OTHER_LETTER, PUNCTUATION, SPACE, SYMBOL, UPPER, chunks_of, code_points, symbol_table
+from workledger.llm.letters import DIGIT, OTHER_LETTER, PUNCTUATION, SPACE, SYMBOL, UPPER, chunks_of, code_points, letter_table, symbol_table
 from workledger.session import cut_lineage
 from workledger.sources.tables import read_table
 
@@ -28,7 +28,26 @@ STEPS = 150
 _KIND = np.zeros(32, np.int64)
 _KIND[[UPPER, OTHER_LETTER, DIGIT, SPACE, PUNCTUATION, SYMBOL]] = [1, 0, 2, 3, 4, 5]
 KINDS = 6
-FEATURES = KINDS * KINDS + 3
+WORD_PLACES = 128
+FEATURES = KINDS * KINDS + 3 + WORD_PLACES
+
+
+def hashed_words(text: str, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word (a run of letters within a text) begins, and its place among ``WORD_PLACES``."""
+    codes = code_points(text)
+    letter = letter_table()[codes]
+    begins = letter.copy()
+    begins[1:] &= ~letter[:-1]
+    inside = text_starts[text_starts < len(codes)]
+    begins[inside] = letter[inside]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return starts, starts
+    # Each letter counts by its distance from the word's start; all else counts nothing.
+    since = np.arange(len(codes)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
+    power = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))[since & 63]
+    mixed = np.where(letter, (codes | 32).astype(np.uint64) * power, np.uint64(0))
+    return starts, (np.add.reduceat(mixed, starts) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(57)).astype(np.int64)
 
 
 def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +55,8 @@ def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A text has a passage for each ``PASSAGE`` characters begun, and at least one.
     """
-    symbols = symbol_table()[code_points("".join(texts))].astype(np.int64)
+    text = "".join(texts)
+    symbols = symbol_table()[code_points(text)].astype(np.int64)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     count = np.maximum(-(-sizes // PASSAGE), 1)
     first = np.cumsum(count) - count
@@ -53,7 +73,10 @@ def encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     exact[1:] = (symbols[:-1] * 8 + symbols[1:]) & 255
     share = np.bincount(passage * 256 + exact, minlength=total * 256).reshape(total, -1) / length
     repeats = np.stack([np.sqrt((share**2).sum(axis=1)), share.max(axis=1, initial=0.0), (share > 0).sum(axis=1) / length[:, 0]], axis=1)
-    return np.concatenate([np.sqrt(follow), repeats], axis=1), count
+    starts, places = hashed_words(text, begins)
+    words = np.bincount(passage[starts] * WORD_PLACES + places, minlength=total * WORD_PLACES).reshape(total, -1)
+    words = np.sqrt(words / np.maximum(words.sum(axis=1, keepdims=True), 1))
+    return np.concatenate([np.sqrt(follow), repeats, words], axis=1), count
 
 
 @dataclass
@@ -118,9 +141,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame | None = None, doc_id: str
     """Fit on at most ``per_label`` documents of each label, chosen by a hash of the id.
 
     ``labels`` holds ids and labels (default: ``docs`` itself).  The sample is chosen
-    among ids alone, so no text is shuffled.  Passages are encoded by the tasks;
-    only their few features reach the driver, for at most 64 passages of a
-    document, evenly spread.  Returns None if a label is missing.
+    among ids alone, so no text is shuffled.  Passages are encoded by the tasks, and
+    the features of all passages of the chosen documents reach the driver, which
+    takes about as much memory as their texts.  Returns None if a label is missing.
     """
 
     @F.pandas_udf("struct<features: binary, passages: int>")
@@ -129,8 +152,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame | None = None, doc_id: str
         for run in chunks_of(texts):
             features, count = encode_passages(run)
             for k, end in zip(count, np.cumsum(count)):
-                chosen = np.unique(np.linspace(end - k, end - 1, min(k, 64)).round().astype(int))
-                rows.append((features[chosen].astype(np.float32).tobytes(), len(chosen)))
+                rows.append((features[end - k : end].astype(np.float32).tobytes(), int(k)))
         return pd.DataFrame(rows, columns=["features", "passages"])
 
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
