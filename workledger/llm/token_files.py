@@ -42,7 +42,6 @@ from workledger.sources.tables import read_table
 
 END_ID = 2
 MIN_PAIR_COUNT = 16
-ROUNDS = 5
 BLOCK_CHARACTERS = 3_000_000
 BLOCK_SCHEMA = (
     "shard int, block int, doc_ids binary, known binary, sizes binary, symbols binary, left binary, right binary, "
@@ -90,38 +89,39 @@ class Grammar:
         return self.expand(symbols[first:last])[start - before : stop - before]
 
 
-def compress(ids: np.ndarray, doc_ends: np.ndarray, first_rule: int, rounds: int = ROUNDS, min_count: int = MIN_PAIR_COUNT) -> tuple[Grammar, np.ndarray]:
+def compress(ids: np.ndarray, doc_ends: np.ndarray, first_rule: int, min_count: int = MIN_PAIR_COUNT) -> tuple[Grammar, np.ndarray]:
     """Build the grammar of ``ids``; also returns the symbols' document ends.
 
-    Each round replaces all pairs that occur at least ``min_count`` times, the
-    most frequent as far as 16-bit symbols allow.  Where chosen pairs overlap,
-    the leftmost goes first.  ``doc_ends`` are ascending positions behind each
+    Each round replaces the pairs that occur at least ``min_count`` times, until none
+    is left or all symbols of 16 bits (32 with a large vocabulary) are taken; a round
+    takes up to half of the free ones, for the most frequent pairs.  Where chosen pairs
+    overlap, the leftmost goes first.  ``doc_ends`` are ascending positions behind each
     document's last id.
     """
     symbols, ends = ids.astype(np.uint32), doc_ends.astype(np.int64)
     limit = 1 << 16 if first_rule < 1 << 16 else 1 << 31
     left = right = np.zeros(0, np.uint32)
     lengths = np.zeros(0, np.uint32)
-    for remaining in range(rounds, 0, -1):
-        room = (limit - first_rule - len(left)) // remaining
-        if len(symbols) < 2 or room < 1:
-            break
+    # Pairs are counted by a hash first: most are rare, and only the others need exact counts.
+    mix = lambda x: (x * x.dtype.type(0x9E3779B1)).astype(np.uint32) >> np.uint32(12)
+    while len(symbols) > 1 and (free := limit - first_rule - len(left)):
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:] if limit > 1 << 16 else symbols[:-1] << np.uint32(16) | symbols[1:]
-        inside = np.ones(len(pairs), bool)
+        hashes = mix(pairs)
+        maybe = np.bincount(hashes, minlength=1 << 20) >= min_count
+        inside = maybe[hashes]
         inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
-        ordered = np.sort(pairs[inside])
+        places = np.flatnonzero(inside)
+        ordered = np.sort(pairs[places])
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
         counts = np.diff(np.concatenate([starts, [len(ordered)]]))
         often = np.flatnonzero(counts >= min_count)
         if not len(often):
             break
-        often = often[np.argsort(-counts[often], kind="stable")[:room]]
+        often = often[np.argsort(-counts[often], kind="stable")[: -(-free // 2)]]
         chosen = np.sort(ordered[starts[often]])
-        # A small table of hashes rules out most places before the exact look-up.
-        mix = lambda x: (x * x.dtype.type(0x9E3779B1)).astype(np.uint32) >> np.uint32(14)
-        maybe = np.zeros(1 << 18, bool)
+        maybe = np.zeros(1 << 20, bool)
         maybe[mix(chosen)] = True
-        places = np.flatnonzero(maybe[mix(pairs)] & inside)
+        places = places[maybe[hashes[places]]]
         rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
         exact = chosen[rule] == pairs[places]
         places, rule = places[exact], rule[exact]
