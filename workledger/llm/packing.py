@@ -22,7 +22,8 @@ from workledger.sources.tables import read_table
 MAX_LENGTH = 2048
 BUCKETS = 12
 BATCH_TOKENS = 65_536
-ROWS_PER_SLICE = 100_000
+# A slice is sorted in one task; at the longest pieces it holds some 80 MB of token ids.
+ROWS_PER_SLICE = 10_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH) -> DataFrame:
