@@ -46,3 +46,9 @@ def test_sample_estimate_is_scaled_sample(spark, sf001):
     rows = estimates.sampled_effort_estimate(spark, sf001).collect()
     assert rows and all(r.sampled_rows > 0 and r.est_hours >= 0 for r in rows)
     assert all(r.est_hours % 100 == 0 for r in rows)
+
+
+def test_sketches_of_many_projects_are_not_held_at_once(spark, sf001):
+    # This aggregate sorts its rows once it has met more than a few groups.
+    plan = estimates.approx_distinct_employees_per_project(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan

@@ -1,12 +1,14 @@
 """Approximate answers that stay cheap on the whole assignment log.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna summaries for
 quantiles) are built per task and merged, so only small sketches cross the
 shuffle, however hot a key is.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,16 @@ from workledger.sources.tables import read_table
 
 
 def approx_distinct_employees_per_project(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct employees ever assigned to each project (all versions)."""
+    """Estimated distinct employees ever assigned to each project (all versions).
+
+    A sketch grows with the employees it has met, so the many small projects of a
+    task take little memory.  ``rsd`` is the greatest relative standard deviation.
+    """
     log = read_table(spark, base, "assignments").where(F.col("proj_id").isNotNull())
-    return log.groupBy("proj_id").agg(F.approx_count_distinct("emp_id", rsd).cast("double").alias("approx_employees"))
+    # A sketch of 2**k registers is off by 1.04 / sqrt(2**k).
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg("emp_id", registers)
+    return log.groupBy("proj_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_employees"))
 
 
 def approx_hours_quantiles_by_department(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
