@@ -1,6 +1,7 @@
 """Column profiles against plain Python over stored and empty tables."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 from workledger.plans.column_profile import hr_column_profile, profile_columns
@@ -32,3 +33,9 @@ def test_profiles_equal_counted_values(spark, odd):
 def test_empty_table_has_zeros(spark):
     found = profile_columns(spark.createDataFrame([], TABLE_SCHEMAS["projects"])).collect()
     assert len(found) == 6 and all(tuple(r)[2:] == (0, 0, 0, None, None) for r in found)
+
+
+def test_each_column_is_counted_by_itself(spark, odd):
+    plan = hr_column_profile(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    alone = [read.split(":")[0] for read in re.findall(r"ReadSchema: struct<([^>,]*)>", plan)]
+    assert sorted(alone) == sorted(name for schema in TABLE_SCHEMAS.values() for name in schema.names)

@@ -21,19 +21,26 @@ def value_text(name: str, kind: T.DataType) -> Column:
     return F.when(micros == 0, seconds).otherwise(F.concat(seconds, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
 
 
+def value_counts(table: DataFrame, name: str, kind: T.DataType) -> DataFrame:
+    """One row: ``nulls``, ``distinct_values`` and ``top_count`` of a column."""
+    plain = isinstance(kind, (T.IntegralType, T.DateType, T.TimestampType, T.StringType))
+    value = F.col(f"`{name}`") if plain else value_text(name, kind)
+    return table.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"), F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("top_count")
+    )
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column: ``column_name``, ``position`` (from 1), ``nulls``, ``distinct_values``,
     ``top_count`` (rows with the most frequent value), ``min_value`` and ``max_value`` as text.
 
-    All columns are counted in one pass: every task first adds up its own equal values,
-    so a frequent value is a row per task.  Numbers and times are ordered by value and
-    text by code point.  Columns of an empty table, or without values, have zeros and NULLs.
+    Each column is counted by itself, so a task holds the different values of one column
+    and not of all; it first adds up its own equal values, so a frequent value is a row
+    per task.  Numbers and times are ordered by value and text by code point.  Columns of
+    an empty table, or without values, have zeros and NULLs.
     """
     fields = list(enumerate(table.schema.fields, 1))
-    values = table.select(F.inline(F.array(*[F.struct(F.lit(k).alias("position"), value_text(f.name, f.dataType).alias("value")) for k, f in fields])))
-    counts = values.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("position").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"), F.count("value").alias("distinct_values"), F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("top_count")
-    )
+    counts = reduce(DataFrame.unionByName, [value_counts(table, f.name, f.dataType).select(F.lit(k).alias("position"), "*") for k, f in fields])
     ends = table.agg(*[f(F.col(f"`{x.name}`")).alias(f"{end}{k}") for k, x in fields for f, end in ((F.min, "min"), (F.max, "max"))])
     listed = ends.select(F.inline(F.array(*[
         F.struct(F.lit(x.name).alias("column_name"), F.lit(k).alias("position"), value_text(f"min{k}", x.dataType).alias("min_value"), value_text(f"max{k}", x.dataType).alias("max_value"))
