@@ -68,3 +68,9 @@ def test_skill_cleaning_ignores_case_and_space(spark):
 
     got = df.select(profiles.normalized_skills(profiles.parse_profile("profilejson")["skills"]).alias("s")).first().s
     assert got == ["sql", "go"]
+
+
+def test_candidates_are_verified_before_they_are_shuffled(spark):
+    df = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "b", "c"])], "id long, s array<string>")
+    plan = jaccard_pairs(df, "id", "s", 0.8)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ka" in plan and "hashpartitioning(sa" not in plan
