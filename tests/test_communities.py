@@ -47,6 +47,14 @@ def test_separate_groups_and_no_links(spark):
     assert members.count() == groups.count() == 0 and found == 0
 
 
+def test_size_estimates_stay_small(spark):
+    # Made-up links without any structure, which take many rounds.
+    pick = random.Random(5)
+    links = [(pick.randrange(300), pick.randrange(100)) for _ in range(1500)]
+    for table in communities(spark.createDataFrame(links, "member long, group long"))[:2]:
+        assert len(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 12
+
+
 def test_every_employee_is_in_one_community(spark, odd):
     found = networks.working_communities(spark, odd).collect()
     ids = {r.emp_id for r in read_table(spark, odd, "employees").collect()} - {None}

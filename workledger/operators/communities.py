@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workledger.session import cut_lineage
+from workledger.session import store_round
 
 
 def _choose(links: DataFrame, node: str, other: str, labels: DataFrame, total: int) -> DataFrame:
@@ -28,7 +28,7 @@ def _choose(links: DataFrame, node: str, other: str, labels: DataFrame, total: i
     gains = met.join(sizes, "label").withColumn("gain", total * F.col("met") - F.col(f"{node}_links") * F.col("size")).where("gain > 0")
     # The smallest label wins a tie.
     best = gains.groupBy(F.col(node).alias("id"), F.col(f"{node}_links").alias("links")).agg(F.max(F.struct("gain", (-F.col("label")).alias("minus"))).alias("b"))
-    return cut_lineage(best.select("id", "links", (-F.col("b.minus")).alias("label"), "b.gain"))
+    return store_round(best.select("id", "links", (-F.col("b.minus")).alias("label"), "b.gain"))
 
 
 def _merge(links: DataFrame, members: DataFrame, groups: DataFrame, total: int) -> DataFrame | None:
@@ -40,11 +40,11 @@ def _merge(links: DataFrame, members: DataFrame, groups: DataFrame, total: int)
     sizes = side(members, "member_size", "group_size").unionByName(side(groups, "group_size", "member_size")).groupBy("label").agg(
         F.sum("member_size").alias("member_size"), F.sum("group_size").alias("group_size")
     )
-    sizes = cut_lineage(sizes)
+    sizes = store_round(sizes)
     met = links.join(members.select(F.col("id").alias("member"), F.col("label").alias("a")), "member").join(
         groups.select(F.col("id").alias("group"), F.col("label").alias("b")), "group"
     )
-    pairs = lambda table, n: cut_lineage(table.where("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(n.alias("n")))
+    pairs = lambda table, n: store_round(table.where("a <> b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(n.alias("n")))
     ties = pairs(met, F.count(F.lit(1)))
     renamed = None
     while True:
@@ -54,16 +54,16 @@ def _merge(links: DataFrame, members: DataFrame, groups: DataFrame, total: int)
         choice = F.struct("gain", (-F.col("a")).alias("minus_a"), (-F.col("b")).alias("minus_b"))
         best = useful.select(F.explode(F.array("a", "b")).alias("label"), choice.alias("choice")).groupBy("label").agg(F.max("choice").alias("c"))
         agreed = best.groupBy((-F.col("c.minus_b")).alias("label"), (-F.col("c.minus_a")).alias("into")).agg(F.count(F.lit(1)).alias("sides"))
-        merged = cut_lineage(agreed.where("sides = 2").select("label", "into"))
+        merged = store_round(agreed.where("sides = 2").select("label", "into"))
         if merged.isEmpty():
             break
         now = lambda table, name: table.join(merged.withColumnRenamed("label", name), name, "left").withColumn(name, F.coalesce("into", name)).drop("into")
-        renamed = cut_lineage(now(sizes.select("label", F.col("label").alias("old")) if renamed is None else renamed, "label"))
-        sizes = cut_lineage(now(sizes, "label").groupBy("label").agg(F.sum("member_size").alias("member_size"), F.sum("group_size").alias("group_size")))
+        renamed = store_round(now(sizes.select("label", F.col("label").alias("old")) if renamed is None else renamed, "label"))
+        sizes = store_round(now(sizes, "label").groupBy("label").agg(F.sum("member_size").alias("member_size"), F.sum("group_size").alias("group_size")))
         ties = pairs(now(now(ties, "a"), "b"), F.sum("n"))
     if renamed is None:
         return None
-    return cut_lineage(members.join(renamed.withColumnRenamed("label", "new"), F.col("label") == F.col("old")).select("id", "links", F.col("new").alias("label")))
+    return store_round(members.join(renamed.withColumnRenamed("label", "new"), F.col("label") == F.col("old")).select("id", "links", F.col("new").alias("label")))
 
 
 def communities(links: DataFrame, least_gain: float = 0.001) -> tuple[DataFrame, DataFrame, float]:
@@ -76,7 +76,7 @@ def communities(links: DataFrame, least_gain: float = 0.001) -> tuple[DataFrame,
     """
     links = links.select("member", "group").dropna().distinct()
     count = lambda side: links.groupBy(side).agg(F.count(F.lit(1)).alias(f"{side}_links"))
-    links = cut_lineage(links.join(count("member"), "member").join(count("group"), "group"))
+    links = store_round(links.join(count("member"), "member").join(count("group"), "group"))
     total = links.count()
     groups = links.select(F.col("group").alias("id"), F.col("group_links").alias("links"), F.col("group").alias("label")).distinct()
     members, reached = groups.limit(0), 0.0

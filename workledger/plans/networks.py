@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from workledger.operators.communities import communities
 from workledger.plans.skills import project_key_people, project_staff
-from workledger.session import cut_lineage
+from workledger.session import cut_lineage, store_round
 from workledger.sources.tables import read_table
 
 DAMPING = 0.85
@@ -52,7 +52,7 @@ def key_connectors(spark: SparkSession, base: str) -> DataFrame:
             F.sum(F.coalesce("led", F.lit(0.0)) + F.coalesce("others", F.lit(0.0)) * common).alias("held")
         )
         gained = F.col("held") - F.coalesce("share", F.lit(0.0)) * F.col("score") * F.col("key_projects")
-        moved = cut_lineage(scores.join(held, "emp_id").withColumn("next", F.lit(anyone) + DAMPING * gained))
+        moved = store_round(scores.join(held, "emp_id").withColumn("next", F.lit(anyone) + DAMPING * gained))
         change = (moved.agg(F.sum(F.abs(F.col("next") - F.col("score")))).first()[0] or 0.0) + abs(anyone - common) * (people - known.count())
         scores, common = moved.select("emp_id", "key_projects", "share", F.col("next").alias("score")), anyone
         if change < SETTLED:
