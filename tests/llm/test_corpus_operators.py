@@ -104,6 +104,27 @@ def test_unrelated_lines_do_not_hide_a_template(spark):
     assert left_of(spark, *unrelated, *varied) == [*unrelated, varied[0], "", ""]
 
 
+def lines_with_a_common_opening(count):
+    opening = "the river stands open for every"
+    unrelated = [f"{opening} {' '.join(f'{word}{chr(97 + k % 26)}{chr(97 + k // 26)}' for word in prose('en', 9, k).split())}" for k in range(count)]
+    return [*unrelated, *(f"{line} " + "child reads there" for line in unrelated), *(f"{line} " + "child reads here" for line in unrelated)]
+
+
+def test_many_different_lines_take_no_more_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(lines, "cut_lineage", lambda table, store=lines.cut_lineage: stored.append(1) or store(table))
+    texts = lines_with_a_common_opening(30)
+    assert left_of(spark, *texts) == [*texts[:60], *[""] * 30]
+    assert len(stored) <= 6
+
+
+def test_groups_too_large_for_one_pass_match_the_same_lines(spark, monkeypatch):
+    texts = lines_with_a_common_opening(3) + ["Thank you for coming", "Thank you for nothing"]
+    expected = left_of(spark, *texts)
+    monkeypatch.setattr(lines, "GROUP_LINES", 2)
+    assert left_of(spark, *texts) == expected == [*texts[:6], "", "", "", *texts[9:]]
+
+
 def brute_targets(sizes, weights=(1, 2, 3), most=3.0):
     order = sorted(sizes, key=lambda s: (s is None, s))
     weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}

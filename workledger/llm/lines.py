@@ -29,6 +29,8 @@ FIELD = "<*>"
 SIMILARITY = 0.8
 # Places of lines fall into so many buckets, which bounds what is broadcast.
 PLACE_BUCKETS = 1 << 20
+# Lines with a common stretch that are matched at once.
+GROUP_LINES = 1 << 11
 
 
 def split_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -72,6 +74,27 @@ def shared_stretches(forms: DataFrame, leading: int, similarity: float) -> DataF
     return forms.withColumn("most", may_differ(similarity, F.size("tokens"))).where("most > 0").select(F.explode(stretches).alias("stretch"), "form")
 
 
+def same_template(line: Column, template: Column, similarity: float) -> Column:
+    """Whether two lines (``tokens`` and the number of ``constant`` ones) agree in enough positions."""
+    differing = F.size(F.filter(F.zip_with(line["tokens"], template["tokens"], lambda a, b: a != b), lambda differs: differs))
+    # A variable field that both have is no sign of a common template.
+    return differing <= may_differ(similarity, F.least(line["constant"], template["constant"]))
+
+
+def match_groups(groups: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Match the lines of each group (``stretch``, ``form``) at once: ``form``, ``template``.
+
+    Near copies share many stretches; groups of the same lines are matched only once.
+    """
+    members = groups.groupBy("stretch").agg(F.array_sort(F.collect_list("form")).alias("members")).select("members").distinct()
+    whole = members.select(F.xxhash64("members").alias("group"), F.explode("members").alias("form")).join(lines, "form").groupBy("group").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    none = F.slice("lines", 1, 0)
+    templates = F.aggregate("lines", none, lambda known, line: F.when(F.exists(known, lambda t: same_template(line, t, similarity)), known).otherwise(F.concat(known, F.array(line))))
+    each = whole.select("lines", templates.alias("templates")).select(F.explode("lines").alias("line"), "templates")
+    first = F.get(F.filter("templates", lambda t: (t["form"] < F.col("line.form")) & same_template(F.col("line"), t, similarity)), F.lit(0))
+    return each.select("line.form", first["form"].alias("template")).where("template is not null")
+
+
 def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFrame:
     """Match different lines of the same leaf: ``form`` and its ``template``, another form.
 
@@ -80,21 +103,24 @@ def line_templates(forms: DataFrame, leading: int, similarity: float) -> DataFra
     at least ``similarity`` of its constant positions.  The others of the group then choose a
     template among themselves, until none are left, so unrelated lines never stand
     between a line and its template.
+
+    Groups of up to ``GROUP_LINES`` lines are matched at once.  Larger ones lose a template
+    and its lines in each round, until they are small enough.
     """
-    tokens = forms.select("form", "tokens")
-    theirs = forms.select(F.col("form").alias("template"), F.col("tokens").alias("constant"))
-    differing = F.size(F.filter(F.zip_with("tokens", "constant", lambda a, b: a != b), lambda differs: differs))
-    # A variable field that both have is no sign of a common template.
-    fixed = F.least(*[F.size(F.filter(side, lambda token: token != F.hash(F.lit(FIELD)))) for side in ("tokens", "constant")])
+    constant = F.size(F.filter("tokens", lambda token: token != F.hash(F.lit(FIELD))))
+    lines = forms.select("form", F.struct("form", "tokens", constant.alias("constant")).alias("line"))
+    theirs = lines.toDF("template", "other")
     groups = shared_stretches(forms, leading, similarity)
-    found = []
+    small, found = [], []
     while True:
-        heads = groups.groupBy("stretch").agg(F.min("form").alias("template"), F.count("*").alias("n")).where("n > 1").drop("n")
-        tried = cut_lineage(groups.join(heads, "stretch").where("form <> template"))
-        if found and tried.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        pairs = tried.select("form", "template").distinct().join(tokens, "form").join(theirs, "template")
-        found.append(cut_lineage(pairs.where(differing <= may_differ(similarity, fixed)).select("form", "template")))
+        heads = groups.groupBy("stretch").agg(F.min("form").alias("template"), F.count("*").alias("n")).where("n > 1")
+        shared = cut_lineage(groups.join(heads, "stretch"))
+        small.append(shared.where(F.col("n") <= GROUP_LINES).select("stretch", "form"))
+        tried = shared.where((F.col("n") > GROUP_LINES) & (F.col("form") != F.col("template")))
+        if tried.isEmpty():
+            return reduce(DataFrame.union, [match_groups(reduce(DataFrame.union, small), lines, similarity), *found]).distinct()
+        pairs = tried.select("form", "template").distinct().join(lines, "form").join(theirs, "template")
+        found.append(cut_lineage(pairs.where(same_template(F.col("line"), F.col("other"), similarity)).select("form", "template")))
         groups = tried.join(found[-1], ["form", "template"], "left_anti").select("stretch", "form")
 
 
