@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from workledger.operators import matching
 from workledger.plans import assignment_log, skills
@@ -33,6 +35,18 @@ def test_best_columns_against_all_permutations():
         assert gain[range(4), found].sum() == max(gain[range(4), p].sum() for p in itertools.permutations(range(6), 4))
 
 
+def test_groups_are_matched_in_tasks_of_their_own(spark, monkeypatch):
+    # Made up for the test: each group names the task that matched it instead of its best pairs.
+    def task_of_group(key, seekers, holders):
+        return pd.DataFrame({"seeker": seekers["id"], "holder": TaskContext.get().partitionId(), "fit": 1})
+
+    monkeypatch.setattr(matching, "_match_group", task_of_group)
+    monkeypatch.setattr(matching, "GROUP_SEEKERS", 10)
+    seekers = spark.createDataFrame([(k, ["a"], []) for k in range(200)], "id long, items array<string>, barred array<long>")
+    holders = spark.createDataFrame([(k, ["a"]) for k in range(400)], "id long, items array<string>")
+    assert len({r.holder for r in matching.match_by_items(seekers, holders).collect()}) > 8
+
+
 @pytest.mark.parametrize("holders_at_once", [10_000, 8])
 def test_groups_of_holders_give_the_best_sum(spark, monkeypatch, holders_at_once):
     monkeypatch.setattr(matching, "GROUP_HOLDERS", holders_at_once)

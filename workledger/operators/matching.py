@@ -29,39 +29,54 @@ LEAST_GAIN = 0.001
 def best_columns(gain: np.ndarray) -> np.ndarray:
     """The column of each row in the matching with the greatest sum; there must be as many columns as rows.
 
-    Rows are added one by one along the cheapest path of changes to those before.
+    Rows are added one by one along the cheapest path of changes to those before.  Only
+    matched columns have a price, so a path passes through those, and of all free ones
+    each row needs only its best: a step costs as much as there are matched rows.
     """
     rows, columns = gain.shape
-    cost = -gain.astype(np.int64)
-    row_price, column_price = np.zeros(rows, np.int64), np.zeros(columns, np.int64)
-    column_of, row_of = np.full(rows, -1), np.full(columns, -1)
+    gain = gain.astype(np.int32)
+    # The gains of the free columns; a taken one falls below all others.
+    open_gain = gain.copy()
+    row_price, column_price = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
+    column_of = np.full(rows, -1)
     far = np.iinfo(np.int64).max // 4
     for added in range(rows):
-        distance, source = np.full(columns, far), np.full(columns, -1)
-        done = np.zeros(columns, bool)
-        row, reached, passed = added, 0, [added]
+        # Matched columns go by their rows.
+        matched, price = column_of[:added], column_price[:added]
+        distance, source = np.full(added, far), np.full(added, -1)
+        open_distance = distance.copy()
+        row, reached, passed = added, 0, []
+        nearest_free, free_source = (far, columns), added
         while True:
-            through = reached + cost[row] - row_price[row] - column_price
-            nearer = ~done & (through < distance)
-            distance[nearer], source[nearer] = through[nearer], row
-            open_distance = np.where(done, far, distance)
-            reached = open_distance.min()
-            nearest = np.flatnonzero(open_distance == reached)
+            base = reached - row_price[row]
+            free = int(open_gain[row].argmax())
+            if (base - open_gain[row, free], free) < nearest_free:
+                nearest_free, free_source = (base - open_gain[row, free], free), row
+            through = base - gain[row, matched] - price
+            nearer = through < open_distance
+            nearer[passed] = False
+            distance[nearer], open_distance[nearer], source[nearer] = through[nearer], through[nearer], row
+            reached = open_distance.min(initial=far)
             # Of equally near columns, a free one ends the path.
-            free = nearest[row_of[nearest] < 0]
-            column = free[0] if len(free) else nearest[0]
-            done[column] = True
-            if len(free):
+            if nearest_free[0] <= reached:
                 break
-            row = row_of[column]
+            nearest = np.flatnonzero(open_distance == reached)
+            row = nearest[matched[nearest].argmin()]
+            open_distance[row] = far
             passed.append(row)
+        reached, column = nearest_free
         row_price[added] += reached
-        for row in passed[1:]:
-            row_price[row] += reached - distance[column_of[row]]
-        column_price[done] -= reached - distance[done]
-        while column >= 0:
-            row = source[column]
-            row_of[column], column_of[row], column = row, column, column_of[row]
+        row_price[passed] += reached - distance[passed]
+        column_price[passed] -= reached - distance[passed]
+        open_gain[:, column] = np.iinfo(np.int32).min
+        # Each row on the path takes the column of the next; prices stay with their columns.
+        row, cost = free_source, 0
+        while True:
+            column_of[row], column = column, column_of[row]
+            column_price[row], cost = cost, column_price[row]
+            if row == added:
+                break
+            row = source[row]
     return column_of
 
 
@@ -104,8 +119,10 @@ def match_by_items(seekers: DataFrame, holders: DataFrame) -> DataFrame:
         while True:
             # Each group keeps one holder a seeker at most, so their number falls to a quarter or less.
             parts = -(-remaining // (GROUP_HOLDERS * blocks)) or 1
-            copies = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("block", "part")
-            groups = left.withColumn("part", deal("id", parts)).groupBy("block", "part")
+            # A group is small but takes long to match, so groups get tasks by number and not by size.
+            apart = lambda side: side.repartition(blocks * parts, "block", "part").groupBy("block", "part")
+            copies = apart(asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+            groups = apart(left.withColumn("part", deal("id", parts)))
             found = cut_lineage(copies.cogroup(groups).applyInPandas(_match_group, "seeker long, holder long, fit int"))
             if parts == 1:
                 break
