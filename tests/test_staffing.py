@@ -99,3 +99,25 @@ def test_overload_alerts_survive_a_restart(spark, scratch):
     found = [tuple(r) for r in overload_alerts.read_alerts(spark, f"{scratch}/out").collect()]
     expected = expected_alerts(log, {1, 2}, 40, dt.timedelta(hours=100))
     assert len(expected) > 5 and len(found) == len(set(found)) and set(found) == expected
+
+
+def test_a_batch_works_out_its_load_changes_once(spark, scratch, monkeypatch):
+    passed = spark.sparkContext.accumulator(0)
+    real = overload_alerts.load_changes
+
+    def counted(*tables):
+        def count(batches):
+            for batch in batches:
+                passed.add(len(batch))
+                yield batch
+
+        changes = real(*tables)
+        return changes.mapInPandas(count, changes.schema)
+
+    monkeypatch.setattr(overload_alerts, "load_changes", counted)
+    # Made up for the test: three employees, booked once each.
+    log = [(k, k, 1, "dev", 50, START, START + dt.timedelta(days=k)) for k in range(3)]
+    spark.createDataFrame(log, TABLE_SCHEMAS["assignments"]).coalesce(1).write.parquet(f"{scratch}/log")
+    stream = assignment_stream.assignment_stream(spark, f"{scratch}/log", files_per_batch=1)
+    overload_alerts.start_overload_alerts(stream, spark.createDataFrame([(1,)], "proj_id long"), f"{scratch}/out", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    assert passed.value == 3

@@ -13,6 +13,7 @@ so any store the cluster can write (HDFS, object stores, local disk) works.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,16 +50,23 @@ class VersionedTable:
     def _path(self, n: int, kind: str = "v") -> str:
         return f"{self.root}/{kind}={n:08d}"
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of its last write, or as of the last write older than ``before``."""
+    def _stored(self, before: int | None) -> list[DataFrame]:
+        """The last snapshot, and the changes after it if there are any."""
         done = [n for n in self.committed() if before is None or n < before]
         if not done:
             raise FileNotFoundError(f"no committed snapshot in {self.root}")
         snapshot = self.spark.read.parquet(self._path(done[-1]))
         changes = [self._path(n, "changes") for n in self.committed("changes") if n > done[-1] and (before is None or n < before)]
-        if not changes:
-            return snapshot
-        return versions.merge_latest(snapshot, self.spark.read.schema(snapshot.schema).parquet(*changes))
+        return [snapshot, self.spark.read.schema(snapshot.schema).parquet(*changes)] if changes else [snapshot]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of its last write, or as of the last write older than ``before``."""
+        snapshot, *changes = self._stored(before)
+        return versions.merge_latest(snapshot, *changes) if changes else snapshot
+
+    def load_times(self, before: int | None = None) -> DataFrame:
+        """``loaded_at`` of all stored rows, replaced ones included, which takes no merge.  The greatest is that of the table."""
+        return reduce(DataFrame.union, [rows.select(versions.VERSION) for rows in self._stored(before)])
 
     def _next(self) -> int:
         return max(self.committed() + self.committed("changes"), default=0) + 1

@@ -68,16 +68,17 @@ def start_overload_alerts(stream: DataFrame, active: DataFrame, root: str, check
         first = not [n for n in loads.committed() if n < number]
         before = spark.createDataFrame([], TABLE_SCHEMAS["assignments"]) if first else assignments.read(before=number)
         known = spark.createDataFrame([], LOADS) if first else loads.read(before=number)
-        # The newest row of the log is always a current one.
-        told = before.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        told = None if first else assignments.load_times(before=number).agg(F.unix_micros(F.max("loaded_at"))).first()[0]
         now = max(told or 0, batch.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0)
-        moments = follow_loads(known, load_changes(before, batch, active), limit)
+        # Alerts and loads both come from the moments, which take a merge of the whole log so far.
+        moments = follow_loads(known, load_changes(before, batch, active), limit).persist()
         due = F.unix_micros("since") + span_hours * 3_600_000_000
         alerts = moments.withColumn("alert_at", F.timestamp_micros(due)).where(
             (due <= now) & (due > (told or 0)) & F.expr("alert_at >= at and (until is null or alert_at < until)")
         )
         sinks.write_parquet(alerts.select("emp_id", "since", "alert_at", F.col("load").alias("weekly_hours")), f"{root}/alerts/batch={number:08d}")
         loads.replace(moments.where("until is null and load <> 0").select("emp_id", "at", "load", "since"), number)
+        moments.unpersist()
         if first:
             assignments.replace(versions.current_state(batch), number)
         else:
